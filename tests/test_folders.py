@@ -46,7 +46,7 @@ CASES = [
     ("trailing_empty_name_dropped", {"a.csv": "v,\na,1\n"}, {"a.csv": "w,\nx,1\n"}, []),
     ("all_comma_header", {"a.csv": ",,\n1,a,b\n"}, {"a.csv": ",w\n1,x\n"}, []),
     ("key_trimmed_payload_kept",
-     {"a.csv": "id,v\n\t1 , a \n2 ,b\n"},
+     {"a.csv": "id,v\n\t1 , a \n2\u00a0,b\n"},
      {"a.csv": "id,w\n1,x\n2,y\n"},
      ["id,v,id,w", "\t1 , a ,1,x"]),
     ("quotes_are_plain_text",
@@ -70,9 +70,9 @@ CASES = [
      {"a.csv": "id,w\n1,x\n"},
      ["id,v,id,w", "1,a\rb,1,x"]),
     ("bom_kept_on_first_line",
-     {"a.csv": "﻿k,id\nk,1\n", "b.csv": "k,id\n﻿k,2\n"},
+     {"a.csv": "\ufeffk,id\nk,1\n", "b.csv": "k,id\n\ufeffk,2\n"},
      {"a.csv": "id,w\n1,x\n"},
-     ["﻿k,id,id,w", "k,id,id,w", "k,1,1,x"]),
+     ["\ufeffk,id,id,w", "k,id,id,w", "k,1,1,x"]),
     ("copies_all_pair", {"a.csv": "id\n1\n1\n1\n"}, {"a.csv": "id\n1\n"}, ["id,id", "1,1", "1,1", "1,1"]),
     ("empty_first_line", {"a.csv": "\nid,v\n1,a\n"}, {"a.csv": "id,w\n1,x\n"}, None),
     ("zero_byte_file", {"a.csv": ""}, {"a.csv": "id,w\n1,x\n"}, None),
