@@ -197,8 +197,27 @@ def random_match_join(
     payload = [x for x in right.columns if x not in on]
     order = list(right_order) if right_order else (payload or on)
     ranked, totals = rank_right(right, on, order, salt_buckets, max_broadcast_rows)
-    idx, n = f"{_P}idx", f"{_P}n"
+    return attach_partners(left, ranked, totals, on, seed, left_id=left_id, copy_chunk=copy_chunk)
+
 
+def attach_partners(
+    left: DataFrame,
+    ranked: DataFrame,
+    totals: DataFrame,
+    on: str | Sequence[str],
+    seed: int,
+    *,
+    left_id: Sequence[str] | None = None,
+    copy_chunk: int = DEFAULT_COPY_CHUNK,
+) -> DataFrame:
+    """The second half of random_match_join, for a right side ranked once.
+
+    `ranked` and `totals` come from rank_right (and may have been stored and
+    read back); each left row draws an index below its key's total and
+    joins the right row with that index.
+    """
+    on = _names(on)
+    idx, n = f"{_P}idx", f"{_P}n"
     if left_id is None:
         left_x, occ = expand_copies(left, copy_chunk)
         identity = [*left.columns, occ]

@@ -46,11 +46,11 @@ def header_name_rows(headers: DataFrame, folder_col: str = "folder") -> DataFram
     ).select(folder_col, F.col("pos").cast("int").alias("pos"), "name")
 
 
-def header_line_of(lines: DataFrame, what: str = "folder") -> str:
-    """The header line of one folder's lines; raises HeaderError if there is none.
+def find_header_line(lines: DataFrame) -> tuple[str, str] | None:
+    """(header file, header line) of one folder's lines, or None without a file.
 
-    `lines` holds (path, line_no, line) of one folder's CSV files. Only one
-    small row comes back to the driver.
+    `lines` holds (path, line_no, line) of one folder's CSV files. The line
+    may be empty. Only one small row comes back to the driver.
     """
     row = (
         lines.where(F.col("line_no") == 1)
@@ -58,10 +58,18 @@ def header_line_of(lines: DataFrame, what: str = "folder") -> str:
         .first()
     )
     if row is None or row["p"] is None:
+        return None
+    return row["p"], row["h"]
+
+
+def header_line_of(lines: DataFrame, what: str = "folder") -> str:
+    """The header line of one folder's lines; raises HeaderError if there is none or it is empty."""
+    found = find_header_line(lines)
+    if found is None:
         raise HeaderError(f"{what} has no CSV file with any line")
-    if row["h"] == "":
-        raise HeaderError(f"{what} has an empty header line in {row['p']}")
-    return row["h"]
+    if found[1] == "":
+        raise HeaderError(f"{what} has an empty header line in {found[0]}")
+    return found[1]
 
 
 def discover_header(lines: DataFrame, what: str = "folder") -> DataFrame:
