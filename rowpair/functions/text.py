@@ -93,8 +93,13 @@ def drop_reason(line: Column | str, pos: Column | int) -> Column:
     after dropping empty fields at the end (empty lines included), and
     'blank_key' when the field trims to nothing.
     """
+    return drop_reason_of_fields(csv_fields(line), pos)
+
+
+def drop_reason_of_fields(fields: Column | str, pos: Column | int) -> Column:
+    """drop_reason for a line already split by csv_fields."""
     p = pos if isinstance(pos, Column) else F.lit(pos)
-    field = field_at(line, p)
+    field = F.get(_col(fields), p)
     return (
         F.when(p.isNull(), F.lit("no_mapping"))
         .when(field.isNull(), F.lit("short_row"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowpair.functions.text import drop_reason, key_at
+from rowpair.functions.text import csv_fields, drop_reason_of_fields, key_at, trim_key
 
 
 def _pos(pos: Column | str | int | None) -> Column:
@@ -33,12 +33,31 @@ def filter_valid_keys(keyed: DataFrame) -> DataFrame:
     return keyed.where(F.col("key").isNotNull() & (F.col("key") != ""))
 
 
+FIELDS = "__rp_fields"
+
+
+def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Split each line into its fields once, as a hidden column.
+
+    Do this before joining the per-feed key positions: Catalyst pushes the
+    later key filter into the join condition, and a split that is already
+    a column is not computed again there.
+    """
+    return lines.withColumn(FIELDS, csv_fields(F.col(line_col)))
+
+
 def classify_lines(lines: DataFrame, pos: Column | str | int | None, line_col: str = "line") -> DataFrame:
     """Add `key` and `reason`; reason is null for lines the job keeps.
 
-    Reasons: 'no_mapping', 'short_row', 'blank_key' (see drop_reason).
+    Reasons: 'no_mapping', 'short_row', 'blank_key' (see drop_reason). Uses
+    the fields added by with_fields when present.
     """
     p = _pos(pos)
-    return lines.withColumn("reason", drop_reason(F.col(line_col), p)).withColumn(
-        "key", F.when(F.col("reason").isNull(), key_at(F.col(line_col), p))
+    own = FIELDS not in lines.columns
+    df = with_fields(lines, line_col) if own else lines
+    fields = F.col(FIELDS)
+    return (
+        df.withColumn("reason", drop_reason_of_fields(fields, p))
+        .withColumn("key", F.when(F.col("reason").isNull(), trim_key(F.get(fields, p))))
+        .drop(FIELDS)
     )

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowpair.functions.text import header_names
-from rowpair.operators.keys import classify_lines
+from rowpair.operators.keys import classify_lines, with_fields
 from rowpair.operators.schema import folder_headers, join_key_of
-from rowpair.operators.sizing import bounded_broadcast, small_or_none
+from rowpair.operators.sizing import small_or_none
 from rowpair.sources.catalog import (
     FEED_FOLDER_TEMPLATE,
     TYPE1,
@@ -79,14 +79,16 @@ def feed_mappings(catalog: LandingCatalog, template: str = FEED_FOLDER_TEMPLATE)
 
 
 def resolved_mappings(catalog: LandingCatalog, template: str = FEED_FOLDER_TEMPLATE) -> DataFrame:
-    """feed_mappings computed once; a local relation when it has a bounded number of feeds.
+    """feed_mappings computed once and, when the number of feeds is bounded, broadcast.
 
-    Jobs that join the mapping to both sides use this so the header scan runs
-    once and the mapping is broadcast rather than shuffled.
+    Jobs that join the mapping to both sides use this, so the header scan
+    runs once and the lines are never shuffled to meet their feed's mapping.
+    The broadcast hint survives the filters and projections applied later.
+    Beyond the bound the mapping stays distributed and AQE plans the join.
     """
     mappings = feed_mappings(catalog, template)
     local = small_or_none(mappings)
-    return mappings if local is None else local
+    return mappings if local is None else F.broadcast(local)
 
 
 def feed_side_lines(catalog: LandingCatalog, mappings: DataFrame, side: str) -> DataFrame:
@@ -94,14 +96,14 @@ def feed_side_lines(catalog: LandingCatalog, mappings: DataFrame, side: str) ->
 
     Columns: feed_id, path, line_no, line, key, reason. reason is null for
     lines the pairing job keeps; key is null for the others. Feeds whose
-    status is 'no_header' are left out. The mapping table (one row per feed)
-    is broadcast after a size check.
+    status is 'no_header' are left out. Pass resolved_mappings() so the
+    mapping (one row per feed) is broadcast after its size check.
     """
     folder_col, pos_col = ("left_folder", "left_pos") if side == TYPE1 else ("right_folder", "right_pos")
     m = mappings.where(F.col("status") != NO_HEADER).select(
         F.col(folder_col).alias("folder"), "feed_id", F.col(pos_col).alias("pos")
     )
-    lines = side_lines(catalog, side).join(bounded_broadcast(m), "folder")
+    lines = with_fields(side_lines(catalog, side)).join(m, "folder")
     return classify_lines(lines, F.col("pos")).select(
         "feed_id", "path", "line_no", "line", "key", "reason"
     )
