@@ -139,29 +139,26 @@ def rank_right(
     Returns (ranked, totals): ranked has the right columns plus `__rp_idx`;
     totals has one row per key with its row count `__rp_n`.
 
-    The per-(key, bucket) counts are computed first in a small job. When
-    they fit `max_broadcast_rows` they are broadcast, so neither the offset
-    lookup nor the left side's join with the totals shuffles anything.
+    Rows are ranked within (key, salt bucket), so a hot key is spread over
+    up to `salt_buckets` tasks, and each bucket's offset within its key comes
+    from a small pre-aggregated table of per-bucket counts. The ranked rows
+    are already partitioned by (key, bucket) when they meet the offsets, so
+    only that small table moves. The per-key totals, which the left side
+    joins, are computed first in a small job and broadcast when they have at
+    most `max_broadcast_rows` rows; a larger table stays distributed.
     """
     b, c, off, rk, idx, n = (f"{_P}{s}" for s in ("b", "c", "off", "rk", "idx", "n"))
     on = list(on)
     payload = [x for x in right.columns if x not in on]
     salted = right.withColumn(b, bucket_of(list(order), salt_buckets))
     counts = salted.groupBy(*on, b).agg(F.count(F.lit(1)).alias(c))
-    per_key = Window.partitionBy(*on)
     offsets = counts.select(
-        *on,
-        b,
-        (F.sum(c).over(per_key.orderBy(b)) - F.col(c)).alias(off),
-        F.sum(c).over(per_key).alias(n),
+        *on, b, (F.sum(c).over(Window.partitionBy(*on).orderBy(b)) - F.col(c)).alias(off)
     )
-    local = small_or_none(offsets, max_broadcast_rows)
+    totals = counts.groupBy(*on).agg(F.sum(c).alias(n))
+    local = small_or_none(totals, max_broadcast_rows)
     if local is not None:
-        offsets = F.broadcast(local)
-        totals = F.broadcast(local.groupBy(*on).agg(F.max(n).alias(n)))
-    else:
-        totals = offsets.groupBy(*on).agg(F.max(n).alias(n))
-    offsets = offsets.select(*on, b, off)
+        totals = F.broadcast(local)
     ranked = (
         salted.withColumn(rk, F.row_number().over(Window.partitionBy(*on, b).orderBy(*order)) - 1)
         .join(offsets, on + [b])

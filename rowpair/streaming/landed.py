@@ -36,7 +36,7 @@ from rowpair.operators.keys import classify_lines
 from rowpair.operators.schema import find_header_line
 from rowpair.plans.associate import join_key
 from rowpair.plans.feeds import NO_HEADER, NO_SHARED_NAME, OK
-from rowpair.sinks.files import _Fs
+from rowpair.sinks.files import HadoopFiles
 from rowpair.sources.catalog import FEED_FOLDER_TEMPLATE, TYPE1, TYPE2, LandingCatalog, folder_lines
 
 EVENT_SCHEMA = "feed_id bigint, path string, landed_at timestamp"
@@ -65,7 +65,7 @@ class _Commits:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fs = _Fs(spark, self.root)
+        self.fs = HadoopFiles(spark, self.root)
 
     def _final(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/{kind}/batch_id={batch_id}"
