@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowpair.functions.draws import bucket_of, draw_index
-from rowpair.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, small_or_none
+from rowpair.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 _P = "__rp_"
 DEFAULT_SALT_BUCKETS = 64
@@ -144,8 +144,9 @@ def rank_right(
     from a small pre-aggregated table of per-bucket counts. The ranked rows
     are already partitioned by (key, bucket) when they meet the offsets, so
     only that small table moves. The per-key totals, which the left side
-    joins, are computed first in a small job and broadcast when they have at
-    most `max_broadcast_rows` rows; a larger table stays distributed.
+    joins, are counted first in a small job and broadcast when they have at
+    most `max_broadcast_rows` rows; a larger table stays distributed. The
+    totals and the offsets share one pre-aggregated shuffle of the counts.
     """
     b, c, off, rk, idx, n = (f"{_P}{s}" for s in ("b", "c", "off", "rk", "idx", "n"))
     on = list(on)
@@ -155,10 +156,7 @@ def rank_right(
     offsets = counts.select(
         *on, b, (F.sum(c).over(Window.partitionBy(*on).orderBy(b)) - F.col(c)).alias(off)
     )
-    totals = counts.groupBy(*on).agg(F.sum(c).alias(n))
-    local = small_or_none(totals, max_broadcast_rows)
-    if local is not None:
-        totals = F.broadcast(local)
+    totals = bounded_broadcast(counts.groupBy(*on).agg(F.sum(c).alias(n)), max_broadcast_rows)
     ranked = (
         salted.withColumn(rk, F.row_number().over(Window.partitionBy(*on, b).orderBy(*order)) - 1)
         .join(offsets, on + [b])

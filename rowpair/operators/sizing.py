@@ -1,19 +1,25 @@
-"""Size-checked broadcasting of small lookup tables."""
+"""Size-checked broadcasting of lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is pulled to the driver and broadcast.
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+# Largest lookup table, in rows, that is materialised on the driver (one row
+# per feed or per folder, for example).
+DEFAULT_MAX_LOCAL_ROWS = 10_000
 
+# Largest lookup table, in rows, that is broadcast to the executors (one row
+# per key, for example); beyond it joins shuffle.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
-def small_or_none(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """Materialise a lookup table as a local relation if it has at most `max_rows` rows.
+
+def small_or_none(df: DataFrame, max_rows: int = DEFAULT_MAX_LOCAL_ROWS) -> DataFrame | None:
+    """Materialise a tiny lookup table as a local relation if it has at most `max_rows` rows.
 
     At most max_rows + 1 rows are fetched to decide; None means the table is
-    larger and stays distributed.
+    larger and stays distributed. Use it for tables that are cheap to hold
+    on the driver and costly to recompute.
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
@@ -22,12 +28,14 @@ def small_or_none(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a lookup table only after checking that it has at most `max_rows` rows.
+    """Mark a lookup table for broadcast only after checking that it has at most `max_rows` rows.
 
-    A small table comes back as a broadcast local relation, so the big side
-    of a join with it is not shuffled for that join and the table is not
-    recomputed. A larger table is returned unchanged and the join falls back
-    to a shuffle join planned by AQE, which also splits skewed partitions.
+    The check is one counting job; the rows stay on the executors. A table
+    within the bound is returned with a broadcast hint, so the big side of a
+    join with it is not shuffled for that join. A larger table is returned
+    unchanged and the join falls back to a shuffle join planned by AQE,
+    which also splits skewed partitions.
     """
-    small = small_or_none(df, max_rows)
-    return df if small is None else F.broadcast(small)
+    if df.limit(max_rows + 1).count() > max_rows:
+        return df
+    return F.broadcast(df)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowpair.functions.text import header_names
 from rowpair.operators.keys import classify_lines, with_fields
 from rowpair.operators.schema import folder_headers, join_key_of
-from rowpair.operators.sizing import small_or_none
+from rowpair.operators.sizing import bounded_broadcast, small_or_none
 from rowpair.sources.catalog import (
     FEED_FOLDER_TEMPLATE,
     TYPE1,
@@ -84,11 +84,12 @@ def resolved_mappings(catalog: LandingCatalog, template: str = FEED_FOLDER_TEMPL
     Jobs that join the mapping to both sides use this, so the header scan
     runs once and the lines are never shuffled to meet their feed's mapping.
     The broadcast hint survives the filters and projections applied later.
-    Beyond the bound the mapping stays distributed and AQE plans the join.
+    Past the local bound the mapping stays on the executors, still broadcast
+    after a size check; past that, AQE plans the join.
     """
     mappings = feed_mappings(catalog, template)
     local = small_or_none(mappings)
-    return mappings if local is None else F.broadcast(local)
+    return bounded_broadcast(mappings) if local is None else F.broadcast(local)
 
 
 def feed_side_lines(catalog: LandingCatalog, mappings: DataFrame, side: str) -> DataFrame:
