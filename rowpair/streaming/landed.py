@@ -33,9 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rowpair.functions.text import folder_of, is_csv_name, strip_final_cr
 from rowpair.operators.joins import attach_partners, rank_right
 from rowpair.operators.keys import classify_lines
-from rowpair.operators.schema import find_header_line
-from rowpair.plans.associate import join_key
-from rowpair.plans.feeds import NO_HEADER, NO_SHARED_NAME, OK
+from rowpair.functions.text import header_names
+from rowpair.operators.schema import folder_headers, join_key_of
+from rowpair.plans.feeds import OK, mapping_status
 from rowpair.sinks.files import HadoopFiles
 from rowpair.sources.catalog import FEED_FOLDER_TEMPLATE, TYPE1, TYPE2, LandingCatalog, folder_lines
 
@@ -102,9 +102,17 @@ class LandedStreamJob:
     def _folder(self, feed_id: int, side: str) -> str:
         return self.template.format(feed_id=feed_id, side=side)
 
-    def _right_header(self, feed_id: int) -> str | None:
-        found = find_header_line(folder_lines(self.catalog, self._folder(feed_id, TYPE2), TYPE2))
-        return None if found is None else found[1]
+    def _right_headers(self, feed_ids: list[int]) -> dict[int, str]:
+        """Header line of each feed's type2 folder, for the feeds that have one (one job)."""
+        folders = {self._folder(f, TYPE2): f for f in feed_ids}
+        path = F.col("path")
+        firsts = (
+            self.catalog.type2_lines.where((F.col("line_no") == 1) & is_csv_name(path))
+            .withColumn("folder", folder_of(path))
+            .where(F.col("folder").isin(list(folders)))
+            .withColumn("line", strip_final_cr("line"))
+        )
+        return {folders[r["folder"]]: r["header_line"] for r in folder_headers(firsts).collect()}
 
     def _new_mappings(self, spark: SparkSession, events: list, known: set) -> list[tuple]:
         new_feeds = sorted({e["feed_id"] for e in events} - known)
@@ -116,23 +124,27 @@ class LandedStreamJob:
             .select("path", strip_final_cr("line"))
             .collect()
         )
-        rows = []
+        headers = []
         for fid in new_feeds:
             landed = sorted((e for e in events if e["feed_id"] == fid), key=lambda e: (e["landed_at"], e["path"]))
             first = next((e for e in landed if e["path"] in firsts), None)
-            if first is None:
-                continue
-            left_header = firsts[first["path"]]
-            right_header = self._right_header(fid)
-            if not left_header or not right_header:
-                rows.append((fid, None, None, NO_HEADER))
-                continue
-            key = join_key(spark, left_header, right_header)
-            if key is None:
-                rows.append((fid, None, None, NO_SHARED_NAME))
-            else:
-                rows.append((fid, key[1], key[2], OK))
-        return rows
+            if first is not None:
+                headers.append((fid, firsts[first["path"]]))
+        if not headers:
+            return []
+        right = self._right_headers([fid for fid, _ in headers])
+        pairs = spark.createDataFrame(
+            [(fid, lh, right.get(fid)) for fid, lh in headers], "feed_id bigint, lh string, rh string"
+        )
+        key = join_key_of(header_names("lh"), header_names("rh"))
+        status = mapping_status(F.col("lh"), F.col("rh"), key)
+        rows = pairs.select(
+            "feed_id",
+            F.when(status == OK, key["left_pos"]).alias("left_pos"),
+            F.when(status == OK, key["right_pos"]).alias("right_pos"),
+            status.alias("status"),
+        ).collect()
+        return [tuple(r) for r in rows]
 
     def _right_tables(self, spark: SparkSession, mappings: list[tuple]) -> tuple[DataFrame, DataFrame] | None:
         parts = []
