@@ -1,6 +1,6 @@
 """Column expressions used by the operators."""
 
-from rowpair.functions.draws import bucket_of, draw_index, fresh_seed
+from rowpair.functions.draws import draw_index, fresh_seed
 from rowpair.functions.text import (
     BOM,
     CONTROL_AND_SPACE,
@@ -21,7 +21,6 @@ from rowpair.functions.text import (
 __all__ = [
     "BOM",
     "CONTROL_AND_SPACE",
-    "bucket_of",
     "csv_fields",
     "draw_index",
     "drop_reason",

@@ -5,11 +5,11 @@ one right partner, drawn uniformly with replacement and independently per left
 row. It never builds left x right pairs and never gathers a key's rows into one
 value:
 
-1. Right rows are salted into buckets by a hash and ranked within
-   (key, bucket), so a hot key's right rows are ranked by many tasks.
-2. Per-(key, bucket) counts (a small, pre-aggregated table) give each
-   bucket's offset and each key's total n; rank + offset is a dense index in
-   [0, n).
+1. Each key's right rows are counted (a small, pre-aggregated table of
+   totals n), salted into about n / 2**20 buckets by a hash, and ranked
+   within (key, bucket), so a hot key's right rows are ranked by many tasks.
+2. Per-(key, bucket) counts give each bucket's offset in its key; rank +
+   offset is a dense index in [0, n).
 3. Each left row joins the per-key totals (broadcast after a size check,
    otherwise a shuffle join) and draws idx = hash(seed, row identity) mod n.
 4. An equi-join on (key, idx) attaches the partner. A hot key's left rows
@@ -29,11 +29,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowpair.functions.draws import bucket_of, draw_index
+from rowpair.functions.draws import draw_index
 from rowpair.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 _P = "__rp_"
-DEFAULT_SALT_BUCKETS = 64
+DEFAULT_ROWS_PER_BUCKET = 1 << 20
 DEFAULT_COPY_CHUNK = 1 << 16
 
 
@@ -131,7 +131,7 @@ def rank_right(
     right: DataFrame,
     on: Sequence[str],
     order: Sequence[str],
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
     """Number the right rows of each key densely from 0 and count them.
@@ -139,24 +139,29 @@ def rank_right(
     Returns (ranked, totals): ranked has the right columns plus `__rp_idx`;
     totals has one row per key with its row count `__rp_n`.
 
-    Rows are ranked within (key, salt bucket), so a hot key is spread over
-    up to `salt_buckets` tasks, and each bucket's offset within its key comes
-    from a small pre-aggregated table of per-bucket counts. The ranked rows
-    are already partitioned by (key, bucket) when they meet the offsets, so
-    only that small table moves. The per-key totals, which the left side
-    joins, are counted first in a small job and broadcast when they have at
-    most `max_broadcast_rows` rows; a larger table stays distributed. The
-    totals and the offsets share one pre-aggregated shuffle of the counts.
+    The per-key totals come first, in a small pre-aggregated job, and are
+    broadcast when they have at most `max_broadcast_rows` rows. Each key is
+    then salted into ceil(n / rows_per_bucket) buckets by a hash of its
+    rows, so no ranking task sorts more than about rows_per_bucket rows
+    however hot the key is. Rows are ranked within (key, bucket); a small
+    table of per-bucket counts gives each bucket's offset in its key, and it
+    meets the ranked rows where they already are, partitioned by (key,
+    bucket).
     """
     b, c, off, rk, idx, n = (f"{_P}{s}" for s in ("b", "c", "off", "rk", "idx", "n"))
     on = list(on)
     payload = [x for x in right.columns if x not in on]
-    salted = right.withColumn(b, bucket_of(list(order), salt_buckets))
+    totals = bounded_broadcast(right.groupBy(*on).agg(F.count(F.lit(1)).alias(n)), max_broadcast_rows)
+    buckets = F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col(n) / F.lit(int(rows_per_bucket))))
+    salted = (
+        right.join(totals, on)
+        .withColumn(b, F.pmod(F.xxhash64(*[F.col(x) for x in order]), buckets))
+        .drop(n)
+    )
     counts = salted.groupBy(*on, b).agg(F.count(F.lit(1)).alias(c))
     offsets = counts.select(
         *on, b, (F.sum(c).over(Window.partitionBy(*on).orderBy(b)) - F.col(c)).alias(off)
     )
-    totals = bounded_broadcast(counts.groupBy(*on).agg(F.sum(c).alias(n)), max_broadcast_rows)
     ranked = (
         salted.withColumn(rk, F.row_number().over(Window.partitionBy(*on, b).orderBy(*order)) - 1)
         .join(offsets, on + [b])
@@ -173,7 +178,7 @@ def random_match_join(
     *,
     left_id: Sequence[str] | None = None,
     right_order: Sequence[str] | None = None,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     copy_chunk: int = DEFAULT_COPY_CHUNK,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -191,7 +196,7 @@ def random_match_join(
     on = _names(on)
     payload = [x for x in right.columns if x not in on]
     order = list(right_order) if right_order else (payload or on)
-    ranked, totals = rank_right(right, on, order, salt_buckets, max_broadcast_rows)
+    ranked, totals = rank_right(right, on, order, rows_per_bucket, max_broadcast_rows)
     return attach_partners(left, ranked, totals, on, seed, left_id=left_id, copy_chunk=copy_chunk)
 
 

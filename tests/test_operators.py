@@ -93,10 +93,11 @@ def test_cogroup_counts_and_sorted_lines(spark):
     }
 
 
-def _draws(spark, left_lines, right_lines, seed, partitions=4):
+def _draws(spark, left_lines, right_lines, seed, partitions=4, rows_per_bucket=2):
+    # Two right rows per salt bucket, so a key's rows span several buckets.
     left = spark.createDataFrame([("k", x) for x in left_lines], "key string, left_line string").repartition(partitions)
     right = spark.createDataFrame([("k", x) for x in right_lines], "key string, right_line string").repartition(partitions)
-    out = joins.random_match_join(left, right, "key", seed, salt_buckets=4)
+    out = joins.random_match_join(left, right, "key", seed, rows_per_bucket=rows_per_bucket)
     return Counter((r["left_line"], r["right_line"]) for r in out.collect())
 
 
@@ -153,6 +154,20 @@ def test_random_match_never_multiplies_and_drops_unmatched(spark):
     assert semi.count() == 3
 
 
+def test_right_ranks_are_dense_across_buckets(spark):
+    right = spark.createDataFrame(
+        [("k", f"r{i}") for i in range(50)] + [("j", "x"), ("j", "x")], "key string, right_line string"
+    )
+    for per_bucket in (1, 3, 1 << 20):
+        ranked, totals = joins.rank_right(right, ["key"], ["right_line"], rows_per_bucket=per_bucket)
+        idx = {}
+        for r in ranked.collect():
+            idx.setdefault(r["key"], []).append(r["__rp_idx"])
+        assert sorted(idx["k"]) == list(range(50))
+        assert sorted(idx["j"]) == [0, 1]
+        assert {r["key"]: r["__rp_n"] for r in totals.collect()} == {"k": 50, "j": 2}
+
+
 def test_hot_copies_expand_across_chunks(spark):
     df = spark.createDataFrame([("x",)] * 50 + [("y",)] * 3, "v string")
     out, occ = joins.expand_copies(df, chunk=8)
