@@ -173,3 +173,20 @@ def test_hot_copies_expand_across_chunks(spark):
     out, occ = joins.expand_copies(df, chunk=8)
     rows = Counter((r["v"], r[occ]) for r in out.collect())
     assert rows == Counter({**{("x", i): 1 for i in range(50)}, **{("y", i): 1 for i in range(3)}})
+
+
+def test_hot_key_spread_over_buckets_keeps_the_laws(spark):
+    # One key holds a third of the rows on both sides; 100 right rows per bucket
+    # spread its 3,000 right rows over 30 ranking buckets.
+    left_rows = [("hot", f"h{i}") for i in range(20000)] + [(f"k{i % 400}", f"c{i}") for i in range(40000)]
+    right_rows = [("hot", f"r{i % 1000}") for i in range(3000)] + [(f"k{i % 400}", f"s{i}") for i in range(6000)]
+    left = spark.createDataFrame(left_rows, "key string, left_line string").repartition(8)
+    right = spark.createDataFrame(right_rows, "key string, right_line string").repartition(8)
+    out = joins.random_match_join(left, right, "key", 11, left_id=["left_line"], rows_per_bucket=100).collect()
+    assert Counter((r["key"], r["left_line"]) for r in out) == Counter(left_rows)
+    right_count = Counter(right_rows)
+    per_key = Counter(k for k, _ in right_rows)
+    m = Counter(r["key"] for r in out)
+    drawn = Counter((r["key"], r["right_line"]) for r in out)
+    for (k, x), c in right_count.items():
+        assert _within_5_sigma(drawn[(k, x)], m[k], c / per_key[k]), (k, x)
