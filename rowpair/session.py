@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: AQE re-plans joins at run time and splits
-# skewed partitions; the UI is off for batch runs; times are UTC.
+# Settings the jobs rely on: AQE re-plans joins at run time, merges small
+# shuffle partitions towards 256 MiB and splits skewed ones; the UI is off
+# for batch runs; times are UTC.
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

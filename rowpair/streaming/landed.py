@@ -73,12 +73,14 @@ class _Commits:
     def done(self, kind: str, batch_id: int) -> bool:
         return self.fs.fs.exists(self.fs.path(self._final(kind, batch_id)))
 
-    def write(self, df: DataFrame, kind: str, batch_id: int) -> None:
+    def write(self, df: DataFrame, kind: str, batch_id: int, by_feed: bool = False) -> None:
+        """Commit a batch's rows once; by_feed partitions them by feed_id so readers prune."""
         final = self._final(kind, batch_id)
         if self.done(kind, batch_id):
             return
         attempt = f"{self.root}/{kind}/_attempt-{batch_id}-{uuid.uuid4().hex}"
-        df.write.parquet(attempt)
+        writer = df.write.partitionBy("feed_id") if by_feed else df.write
+        writer.parquet(attempt)
         if self.done(kind, batch_id) or not self.fs.fs.rename(self.fs.path(attempt), self.fs.path(final)):
             self.fs.delete_tree(attempt)
 
@@ -181,8 +183,8 @@ class LandedStreamJob:
             rows = self._new_mappings(spark, events, known)
             tables = self._right_tables(spark, rows)
             if tables is not None:
-                commits.write(tables[0], "right_ranked", batch_id)
-                commits.write(tables[1], "right_totals", batch_id)
+                commits.write(tables[0], "right_ranked", batch_id, by_feed=True)
+                commits.write(tables[1], "right_totals", batch_id, by_feed=True)
             commits.write(spark.createDataFrame(rows, MAPPING_SCHEMA), "mappings", batch_id)
 
         mappings = commits.read("mappings", MAPPING_SCHEMA).where(F.col("status") == OK)
@@ -206,7 +208,7 @@ class LandedStreamJob:
             left_id=["path", "line_no"],
         )
         out = pairs.select("feed_id", F.concat(F.col("left_line"), F.lit(","), F.col("right_line")).alias("line"))
-        commits.write(out, "output", batch_id)
+        commits.write(out, "output", batch_id, by_feed=True)
 
 
 def start_landed_stream(
