@@ -173,3 +173,15 @@ def test_sharded_output_rerun_replaces_only_its_files(spark, tmp_path):
         parts = x.split(",")
         if parts[0] != "id":
             assert parts[2] == parts[0]
+
+
+def test_command_line_runs_the_job(spark, tmp_path):
+    from rowpair.__main__ import main
+
+    lf = _stage(tmp_path / "type1", {"a.csv": "id,v\n1,a\n2,b\n"})
+    rf = _stage(tmp_path / "type2", {"a.csv": "id,w\n1,x\n"})
+    out = tmp_path / "out"
+    assert main(["--type1-folder", lf, "--type2-folder", rf, "--output-folder", str(out), "--seed", "5"]) == 0
+    assert Counter(_read_lines(str(out / RESULT_FILE_NAME))) == Counter(["id,v,id,w", "1,a,1,x"])
+    missing = str(tmp_path / "nothing")
+    assert main(["--type1-folder", missing, "--type2-folder", rf, "--output-folder", str(out)]) == 2
