@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue jobs with exact results.
+"""Expected results as SQL (DuckDB dialect) for the catalogue jobs with exact results.
 
 Each constant states, over the catalogue tables registered as views under
 their own names, what one job in catalog_jobs returns. The tests run both
@@ -237,8 +237,8 @@ SELECT run_id, feed_id,
 FROM j
 """
 
-# Name of each job in catalog_jobs -> its reference SQL.
-REFERENCE_SQL = {
+# Name of each job in catalog_jobs -> its expected SQL.
+EXPECTED_SQL = {
     "match_files": MATCH_FILES_SQL,
     "scan_lines": SCAN_LINES_SQL,
     "sample_any": SAMPLE_ANY_SQL,
