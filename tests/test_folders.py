@@ -185,3 +185,13 @@ def test_command_line_runs_the_job(spark, tmp_path):
     assert Counter(_read_lines(str(out / RESULT_FILE_NAME))) == Counter(["id,v,id,w", "1,a,1,x"])
     missing = str(tmp_path / "nothing")
     assert main(["--type1-folder", missing, "--type2-folder", rf, "--output-folder", str(out)]) == 2
+
+
+def test_folder_header_and_key_discovery(spark, tmp_path):
+    lf = _stage(tmp_path / "type1", {"b.csv": "x,id,id\n1,2,3\n", "a.csv": "", "c.csv": "q\n"})
+    rf = _stage(tmp_path / "type2", {"a.csv": "id,w\n"})
+    names = [tuple(r) for r in job.discover_folder_header(spark, lf).orderBy("pos").collect()]
+    assert names == [(0, "x"), (1, "id"), (2, "id")]
+    assert [tuple(r) for r in job.discover_folder_join_key(spark, lf, rf).collect()] == [("id", 1, 0)]
+    with pytest.raises(HeaderError):
+        job.discover_folder_header(spark, str(tmp_path / "missing"))
