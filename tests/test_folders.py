@@ -133,7 +133,7 @@ def test_no_shared_name_writes_empty_file(spark, tmp_path):
 
 
 def test_keep_unmatched_and_rejects(spark, tmp_path):
-    lf = _stage(tmp_path / "type1", {"a.csv": "id,v\n1,a\n3,c\n\n ,d\n"})
+    lf = _stage(tmp_path / "type1", {"a (1).csv": "id,v\n1,a\n3,c\n\n ,d\n"})
     rf = _stage(tmp_path / "type2", {"a.csv": "id,w\n1,x\n,y\n"})
     target = job.associate_keep_unmatched(spark, lf, rf, str(tmp_path / "o1"), seed=3)
     assert Counter(_read_lines(target)) == Counter(["id,v,id,w", "1,a,1,x", "3,c"])
@@ -148,9 +148,9 @@ def test_keep_unmatched_and_rejects(spark, tmp_path):
             rejects[(r["side"], Path(r["path"]).name, r["line"], r["reason"])] += 1
     assert rejects == Counter(
         {
-            ("type1", "a.csv", "3,c", "no_partner"): 1,
-            ("type1", "a.csv", "", "short_row"): 1,
-            ("type1", "a.csv", " ,d", "blank_key"): 1,
+            ("type1", "a (1).csv", "3,c", "no_partner"): 1,
+            ("type1", "a (1).csv", "", "short_row"): 1,
+            ("type1", "a (1).csv", " ,d", "blank_key"): 1,
             ("type2", "a.csv", ",y", "blank_key"): 1,
         }
     )
