@@ -228,6 +228,11 @@ def dropped_rows_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dropped_rows_by_reason(_catalog(spark, tables_dir))
 
 
+def dropped_lines_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line the job of every feed drops: feed_id, side, path, line, reason."""
+    return reports.dropped_lines_all_feeds(_catalog(spark, tables_dir))
+
+
 def unmatched_left_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Left keyed lines without a partner in their feed: feed_id, key, line."""
     return reports.unmatched_left_rows(_catalog(spark, tables_dir))

@@ -181,6 +181,20 @@ SELECT feed_id, side, reason, CAST(count(*) AS BIGINT) AS rows
 FROM r WHERE reason IS NOT NULL GROUP BY ALL
 """
 
+DROPPED_LINES_ALL_FEEDS_SQL = f"""
+WITH {_FEEDS},
+m AS (SELECT * FROM mapping WHERE status <> 'no_header'),
+r AS (SELECT m.feed_id, 'type1' AS side, l.path, l.line, {_reason('l.line', 'm.left_pos')} AS reason
+      FROM l1 l JOIN m ON l.folder = m.left_folder
+      UNION ALL
+      SELECT m.feed_id, 'type2' AS side, l.path, l.line, {_reason('l.line', 'm.right_pos')} AS reason
+      FROM l2 l JOIN m ON l.folder = m.right_folder)
+SELECT feed_id, side, path, line, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT feed_id, 'type1' AS side, path, line, 'no_partner' AS reason FROM lv l
+WHERE NOT EXISTS (SELECT 1 FROM rv r WHERE r.feed_id = l.feed_id AND r.key = l.key)
+"""
+
 UNMATCHED_LEFT_ROWS_SQL = f"""
 WITH {_FEEDS}
 SELECT feed_id, key, line FROM lv l
@@ -252,6 +266,7 @@ EXPECTED_SQL = {
     "discover_join_keys_all_feeds": DISCOVER_JOIN_KEYS_ALL_FEEDS_SQL,
     "files_with_foreign_header": FILES_WITH_FOREIGN_HEADER_SQL,
     "dropped_rows_by_reason": DROPPED_ROWS_BY_REASON_SQL,
+    "dropped_lines_all_feeds": DROPPED_LINES_ALL_FEEDS_SQL,
     "unmatched_left_rows": UNMATCHED_LEFT_ROWS_SQL,
     "key_group_sizes": KEY_GROUP_SIZES_SQL,
     "largest_key_groups": LARGEST_KEY_GROUPS_SQL,
