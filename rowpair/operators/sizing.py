@@ -27,15 +27,25 @@ def small_or_none(df: DataFrame, max_rows: int = DEFAULT_MAX_LOCAL_ROWS) -> Data
     return df.sparkSession.createDataFrame(rows, schema=df.schema)
 
 
+def checkpoint_dir(df: DataFrame) -> str | None:
+    """The shared checkpoint folder the session names, if any."""
+    return df.sparkSession.sparkContext.getCheckpointDir()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast only after checking that it has at most `max_rows` rows.
 
-    The check is one counting job; the rows stay on the executors. A table
-    within the bound is returned with a broadcast hint, so the big side of a
-    join with it is not shuffled for that join. A larger table is returned
-    unchanged and the join falls back to a shuffle join planned by AQE,
-    which also splits skewed partitions.
+    When the session names a checkpoint folder, the table is first written
+    there (a reliable checkpoint), so the size check and every later use
+    read it instead of recomputing it, and its lineage is cut. The rows stay
+    on the executors either way. A table within the bound is returned with a
+    broadcast hint, so the big side of a join with it is not shuffled for
+    that join. A larger table is returned without the hint and the join
+    falls back to a shuffle join planned by AQE, which also splits skewed
+    partitions.
     """
+    if checkpoint_dir(df):
+        df = df.checkpoint(eager=True)
     if df.limit(max_rows + 1).count() > max_rows:
         return df
     return F.broadcast(df)
