@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowpair.functions.text import header_names
+from rowpair.functions.text import folder_of, header_names, is_csv_name, strip_final_cr
 from rowpair.operators.keys import classify_lines, with_fields
 from rowpair.operators.schema import folder_headers, join_key_of
 from rowpair.operators.sizing import bounded_broadcast, small_or_none
@@ -26,6 +26,9 @@ from rowpair.sources.catalog import (
 
 OK = "ok"
 NO_HEADER = "no_header"
+
+# Largest file table kept on the driver; one small row per file.
+MAX_LOCAL_FILES = 100_000
 NO_SHARED_NAME = "no_shared_name"
 
 
@@ -92,20 +95,50 @@ def resolved_mappings(catalog: LandingCatalog, template: str = FEED_FOLDER_TEMPL
     return bounded_broadcast(mappings) if local is None else F.broadcast(local)
 
 
+def feed_files(catalog: LandingCatalog, mappings: DataFrame, side: str) -> DataFrame:
+    """The CSV files directly inside each feed's folder of one side, with its key position.
+
+    Columns: path, feed_id, pos (null unless the feed's status is 'ok'),
+    status. One row per file, resolved from landed_files, so the lines need
+    no per-row path parsing: they join this table on path. Up to
+    MAX_LOCAL_FILES files the table is rebuilt from its collected rows: that
+    copy carries no filter constraints, so Catalyst cannot copy the file
+    filters back onto every line through the join. Larger tables are
+    broadcast after a size check.
+    """
+    folder_col, pos_col = ("left_folder", "left_pos") if side == TYPE1 else ("right_folder", "right_pos")
+    path = F.col("path")
+    m = mappings.select(F.col(folder_col).alias("folder"), "feed_id", F.col(pos_col).alias("pos"), "status")
+    files = (
+        catalog.files.select("path")
+        .where(is_csv_name(path))
+        .withColumn("folder", folder_of(path))
+        .join(m, "folder")
+        .select("path", "feed_id", "pos", "status")
+    )
+    local = small_or_none(files, MAX_LOCAL_FILES)
+    return bounded_broadcast(files) if local is None else F.broadcast(local)
+
+
+def feed_lines(catalog: LandingCatalog, files: DataFrame, side: str) -> DataFrame:
+    """Lines of the files in a feed_files table, split into fields once.
+
+    Columns: path, line_no, line (one final CR removed), the hidden fields
+    column, feed_id, pos, status.
+    """
+    lines = catalog.lines(side).select("path", "line_no", strip_final_cr("line").alias("line"))
+    return with_fields(lines).join(files, "path")
+
+
 def feed_side_lines(catalog: LandingCatalog, mappings: DataFrame, side: str) -> DataFrame:
     """Every line of one side of every feed that has headers, classified.
 
     Columns: feed_id, path, line_no, line, key, reason. reason is null for
     lines the pairing job keeps; key is null for the others. Feeds whose
-    status is 'no_header' are left out. Pass resolved_mappings() so the
-    mapping (one row per feed) is broadcast after its size check.
+    status is 'no_header' are left out.
     """
-    folder_col, pos_col = ("left_folder", "left_pos") if side == TYPE1 else ("right_folder", "right_pos")
-    m = mappings.where(F.col("status") != NO_HEADER).select(
-        F.col(folder_col).alias("folder"), "feed_id", F.col(pos_col).alias("pos")
-    )
-    lines = with_fields(side_lines(catalog, side)).join(m, "folder")
-    return classify_lines(lines, F.col("pos")).select(
+    files = feed_files(catalog, mappings.where(F.col("status") != NO_HEADER), side)
+    return classify_lines(feed_lines(catalog, files, side), F.col("pos")).select(
         "feed_id", "path", "line_no", "line", "key", "reason"
     )
 

@@ -35,11 +35,12 @@ def test_no_pairs_and_no_python_per_row(spark, sf001, name):
         assert node not in plan, f"{name} plans a {node}"
 
 
-def test_all_feeds_prunes_columns_and_pushes_filters(spark, sf001):
+def test_all_feeds_prunes_columns_and_joins_files_by_path(spark, sf001):
     plan = _plan(spark, catalog_jobs.associate_all_feeds(spark, sf001))
-    assert "PushedFilters: [IsNotNull(path), StringEndsWith(path,.csv)]" in plan
     assert "ReadSchema: struct<path:string,line_no:int,line:string>" in plan
-    # The per-feed mapping and the per-key totals are broadcast, not shuffled to the lines.
+    # Lines meet their file's feed and key position in a broadcast join on path,
+    # with no per-line path parsing; the per-key totals are broadcast too.
+    assert "substring_index" not in plan
     assert plan.count("BroadcastExchange") >= 3
 
 
