@@ -226,7 +226,10 @@ def attach_partners(
         left_x, identity, drop = left, list(left_id), []
 
     drawn = left_x.join(totals, on).withColumn(idx, draw_index(seed, identity, F.col(n)))
-    return drawn.join(ranked, on + [idx]).drop(idx, n, *drop)
+    # Each (key, index) names one right row and the indexes hash evenly, so
+    # the ranked side is a safe hash-build side; the left side is streamed
+    # through without being sorted.
+    return drawn.join(ranked.hint("shuffle_hash"), on + [idx]).drop(idx, n, *drop)
 
 
 def concat_rows(pairs: DataFrame, left_col: str = "left_line", right_col: str = "right_line") -> DataFrame:
