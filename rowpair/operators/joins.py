@@ -25,12 +25,13 @@ number; groups of copies larger than a chunk are expanded across tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowpair.functions.draws import draw_index
-from rowpair.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
+from rowpair.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, checkpoint_dir
 
 _P = "__rp_"
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
@@ -127,20 +128,32 @@ def expand_copies(df: DataFrame, chunk: int = DEFAULT_COPY_CHUNK) -> tuple[DataF
     return expand_counts(grouped, copies, chunk)
 
 
+@dataclass(frozen=True)
+class RankedRight:
+    """The right side of a random-match join, ranked once.
+
+    ranked has the right columns plus a dense per-key index `__rp_idx`;
+    totals has one row per key with its row count `__rp_n`; rows is the
+    number of right rows when known.
+    """
+
+    ranked: DataFrame
+    totals: DataFrame
+    rows: int | None = None
+
+
 def rank_right(
     right: DataFrame,
     on: Sequence[str],
     order: Sequence[str],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> tuple[DataFrame, DataFrame]:
+) -> RankedRight:
     """Number the right rows of each key densely from 0 and count them.
 
-    Returns (ranked, totals): ranked has the right columns plus `__rp_idx`;
-    totals has one row per key with its row count `__rp_n`.
-
-    The per-key totals come first, in a small pre-aggregated job, and are
-    broadcast when they have at most `max_broadcast_rows` rows. Each key is
+    The per-key totals come first, in a small pre-aggregated job (written to
+    the checkpoint folder when the session names one), and are broadcast
+    when they have at most `max_broadcast_rows` rows. Each key is
     then salted into ceil(n / rows_per_bucket) buckets by a hash of its
     rows, so no ranking task sorts more than about rows_per_bucket rows
     however hot the key is. Rows are ranked within (key, bucket); a small
@@ -151,7 +164,15 @@ def rank_right(
     b, c, off, rk, idx, n = (f"{_P}{s}" for s in ("b", "c", "off", "rk", "idx", "n"))
     on = list(on)
     payload = [x for x in right.columns if x not in on]
-    totals = bounded_broadcast(right.groupBy(*on).agg(F.count(F.lit(1)).alias(n)), max_broadcast_rows)
+    totals = right.groupBy(*on).agg(F.count(F.lit(1)).alias(n))
+    if checkpoint_dir(totals):
+        # Written once to the shared checkpoint folder: later stages read it
+        # instead of scanning the right side again, and its lineage is cut.
+        totals = totals.checkpoint(eager=True)
+    keys, rows = totals.agg(F.count(F.lit(1)), F.sum(n)).first()
+    if keys <= max_broadcast_rows:
+        totals = F.broadcast(totals)
+    rows = rows or 0
     buckets = F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col(n) / F.lit(int(rows_per_bucket))))
     salted = (
         right.join(totals, on)
@@ -167,7 +188,7 @@ def rank_right(
         .join(offsets, on + [b])
         .select(*on, (F.col(off) + F.col(rk)).alias(idx), *payload)
     )
-    return ranked, totals
+    return RankedRight(ranked, totals, rows)
 
 
 def random_match_join(
@@ -196,14 +217,13 @@ def random_match_join(
     on = _names(on)
     payload = [x for x in right.columns if x not in on]
     order = list(right_order) if right_order else (payload or on)
-    ranked, totals = rank_right(right, on, order, rows_per_bucket, max_broadcast_rows)
-    return attach_partners(left, ranked, totals, on, seed, left_id=left_id, copy_chunk=copy_chunk)
+    ranked = rank_right(right, on, order, rows_per_bucket, max_broadcast_rows)
+    return attach_partners(left, ranked, on, seed, left_id=left_id, copy_chunk=copy_chunk)
 
 
 def attach_partners(
     left: DataFrame,
-    ranked: DataFrame,
-    totals: DataFrame,
+    right: RankedRight,
     on: str | Sequence[str],
     seed: int,
     *,
@@ -212,9 +232,9 @@ def attach_partners(
 ) -> DataFrame:
     """The second half of random_match_join, for a right side ranked once.
 
-    `ranked` and `totals` come from rank_right (and may have been stored and
-    read back); each left row draws an index below its key's total and
-    joins the right row with that index.
+    `right` comes from rank_right (its tables may have been stored and read
+    back); each left row draws an index below its key's total and joins the
+    right row with that index.
     """
     on = _names(on)
     idx, n = f"{_P}idx", f"{_P}n"
@@ -225,11 +245,14 @@ def attach_partners(
     else:
         left_x, identity, drop = left, list(left_id), []
 
-    drawn = left_x.join(totals, on).withColumn(idx, draw_index(seed, identity, F.col(n)))
+    drawn = left_x.join(right.totals, on).withColumn(idx, draw_index(seed, identity, F.col(n)))
     # Each (key, index) names one right row and the indexes hash evenly, so
-    # the ranked side is a safe hash-build side; the left side is streamed
-    # through without being sorted.
-    return drawn.join(ranked.hint("shuffle_hash"), on + [idx]).drop(idx, n, *drop)
+    # a large ranked side is a safe hash-build side and the left side is
+    # streamed through without being sorted. A small one is left to AQE,
+    # which broadcasts it.
+    large = right.rows is not None and right.rows > DEFAULT_MAX_BROADCAST_ROWS
+    build = right.ranked.hint("shuffle_hash") if large else right.ranked
+    return drawn.join(build, on + [idx]).drop(idx, n, *drop)
 
 
 def concat_rows(pairs: DataFrame, left_col: str = "left_line", right_col: str = "right_line") -> DataFrame:

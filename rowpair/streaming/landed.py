@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowpair.functions.text import folder_of, is_csv_name, strip_final_cr
-from rowpair.operators.joins import attach_partners, rank_right
+from rowpair.operators.joins import RankedRight, attach_partners, rank_right
 from rowpair.operators.keys import classify_lines
 from rowpair.functions.text import header_names
 from rowpair.operators.schema import folder_headers, join_key_of
@@ -169,8 +169,8 @@ class LandedStreamJob:
         right = parts[0]
         for p in parts[1:]:
             right = right.unionByName(p)
-        ranked, totals = rank_right(right, ["feed_id", "key"], ["r_path", "r_line_no"])
-        return ranked.select("feed_id", "key", "__rp_idx", "right_line"), totals
+        ranked = rank_right(right, ["feed_id", "key"], ["r_path", "r_line_no"])
+        return ranked.ranked.select("feed_id", "key", "__rp_idx", "right_line"), ranked.totals
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -201,8 +201,7 @@ class LandedStreamJob:
         totals = commits.read("right_totals", TOTALS_SCHEMA).where(F.col("feed_id").isin(feeds))
         pairs = attach_partners(
             keyed.select("feed_id", "key", "path", "line_no", F.col("line").alias("left_line")),
-            ranked,
-            totals,
+            RankedRight(ranked, totals),
             ["feed_id", "key"],
             self.seed,
             left_id=["path", "line_no"],

@@ -159,13 +159,14 @@ def test_right_ranks_are_dense_across_buckets(spark):
         [("k", f"r{i}") for i in range(50)] + [("j", "x"), ("j", "x")], "key string, right_line string"
     )
     for per_bucket in (1, 3, 1 << 20):
-        ranked, totals = joins.rank_right(right, ["key"], ["right_line"], rows_per_bucket=per_bucket)
+        result = joins.rank_right(right, ["key"], ["right_line"], rows_per_bucket=per_bucket)
+        assert result.rows == 52
         idx = {}
-        for r in ranked.collect():
+        for r in result.ranked.collect():
             idx.setdefault(r["key"], []).append(r["__rp_idx"])
         assert sorted(idx["k"]) == list(range(50))
         assert sorted(idx["j"]) == [0, 1]
-        assert {r["key"]: r["__rp_n"] for r in totals.collect()} == {"k": 50, "j": 2}
+        assert {r["key"]: r["__rp_n"] for r in result.totals.collect()} == {"k": 50, "j": 2}
 
 
 def test_hot_copies_expand_across_chunks(spark):
