@@ -1,12 +1,15 @@
 """DataFrame operators: sampling, header and key discovery, keying and joins."""
 
 from rowpair.operators.joins import (
+    RankedRight,
+    attach_partners,
     cogroup_by_key,
     concat_rows,
     drop_matched,
     expand_copies,
     keep_matched,
     random_match_join,
+    rank_right,
 )
 from rowpair.operators.keys import classify_lines, extract_key, filter_valid_keys
 from rowpair.operators.sampling import sample_any
@@ -21,6 +24,8 @@ from rowpair.operators.sizing import bounded_broadcast
 
 __all__ = [
     "HeaderError",
+    "RankedRight",
+    "attach_partners",
     "bounded_broadcast",
     "classify_lines",
     "cogroup_by_key",
@@ -35,5 +40,6 @@ __all__ = [
     "join_key_of",
     "keep_matched",
     "random_match_join",
+    "rank_right",
     "sample_any",
 ]
