@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowpair.llm.packed import pack, packed_schema, run_starts, unpack
 from rowpair.llm.words import ALPHANUMERIC, slices, word_hashes
 
 FRAGMENT_BYTES = 16 << 20  # bytes of text for each fragment of the bigram counts
@@ -37,68 +38,73 @@ def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id"
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(is_target), F.lit(False)).alias("target"), F.xxhash64(text).alias("text_id"))
     fragments = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // FRAGMENT_BYTES
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, bounds = word_hashes(batch.column("text"), ALPHANUMERIC)
-            ids = (hashes % np.uint64(VOCABULARY - 1)).astype(np.uint32) + np.uint32(1)
+            ids = (hashes % np.uint64(VOCABULARY - 1)).astype(np.uint64) + np.uint64(1)
             after = np.insert(ids, bounds[1:], 0)  # every text's words, then its end
             before = np.insert(ids, bounds[:-1], 0)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds) + 1)
+            owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(bounds) + 1)
             # Sorted within each text, so that a fragment sees what a text repeats.
-            rows = np.sort(owner.astype(np.uint64) << np.uint64(32) | before.astype(np.uint64) << np.uint64(16) | after)
+            rows = np.sort(owner << np.uint64(32) | before << np.uint64(16) | after)
             bigrams, owner = rows.astype(np.uint32), (rows >> np.uint64(32)).astype(np.int64)
-            fragment = ((bigrams >> np.uint32(16)) * np.uint32(0x9E3779B1) >> np.uint32(8)) % np.uint32(fragments)
-            order = np.argsort(fragment, kind="stable")
-            fragment, bigrams, owner = fragment[order], bigrams[order], owner[order]
-            runs = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (fragment[1:] != fragment[:-1]))))
-            lengths = np.diff(np.append(runs, len(bigrams))).astype(np.uint32)
-            owner = owner[runs]
+            fragment = (bigrams >> np.uint32(16)).astype(np.int64) * fragments >> 16
+            starts = run_starts(owner, fragment)
             doc = batch.column("doc_id")
             known = doc.is_valid().to_numpy(zero_copy_only=False)
             flags = batch.column("target").to_numpy(zero_copy_only=False).astype(np.uint8) + 2 * known.astype(np.uint8)
-            values = (doc.fill_null(0).to_numpy()[owner], batch.column("text_id").to_numpy()[owner], flags[owner], lengths)
-            present = np.unique(fragment)
-            cuts = np.append(np.searchsorted(fragment, present), len(fragment))
-            run_cuts = np.searchsorted(runs, cuts)
-            columns = [[bigrams[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]]
-            columns += [[v[a:b].tobytes() for a, b in zip(run_cuts[:-1], run_cuts[1:])] for v in values]
-            yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], names=["fragment", "bigrams", "docs", "texts", "flags", "runs"])
+            columns = {"docs": doc.fill_null(0).to_numpy(), "texts": batch.column("text_id").to_numpy(), "flags": flags}
+            yield from pack(fragment[starts], {n: c[owner[starts]] for n, c in columns.items()}, np.diff(np.append(starts, len(bigrams))), bigrams).to_batches()
 
     parts = (
-        rows.mapInArrow(pack, "fragment int, bigrams binary, docs binary, texts binary, flags binary, runs binary")
-        .groupBy("fragment").applyInArrow(_losses, "doc_id long, text_id long, tokens long, target double, background double")
+        rows.mapInArrow(split, packed_schema("docs", "texts", "flags", "runs", "items"))
+        .groupBy("part").applyInArrow(_losses(fragments), packed_schema("docs", "texts", "flags", "tokens", "target", "background"))
+        .groupBy("part").applyInArrow(_sums, "doc_id long, tokens long, target_loss double, background_loss double")
     )
-    mean = lambda c: F.sum(c) / F.sum("tokens")
-    return parts.groupBy("doc_id", "text_id").agg(
-        F.sum("tokens").alias("tokens"), mean("target").alias("target_loss"), mean("background").alias("background_loss"),
-    ).select(F.col("doc_id").alias(doc_id), F.col("tokens").alias("n_tokens"), "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
-
-
-def _losses(rows: pa.Table) -> pa.Table:
-    """What the bigrams of one fragment add to each text's losses under both models."""
-    joined = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-    bigrams, flags, runs = joined("bigrams", np.uint32), joined("flags", np.uint8), joined("runs", np.uint32)
-    targeted = np.repeat(flags & 1, runs)
-    kinds, where = np.unique(bigrams, return_inverse=True)
-    first, context = np.unique(kinds >> np.uint32(16), return_inverse=True)
-    starts = np.append(0, np.cumsum(runs[:-1], dtype=np.int64)) if len(runs) else np.zeros(0, np.int64)
-    run = np.repeat(np.arange(len(runs)), runs)
-    own_count, own_total = _repeats(run, bigrams), _repeats(run, bigrams >> np.uint32(16))
-    sums = []
-    for weights in (targeted, None):
-        count = np.bincount(where, weights, len(kinds))
-        total = np.bincount(context, count, len(first))
-        own = 1 if weights is None else weights
-        loss = np.log(total[context][where] - own * own_total + SMOOTHING * VOCABULARY) - np.log(count[where] - own * own_count + SMOOTHING)
-        sums.append(np.add.reduceat(loss, starts) if len(runs) else loss)
-    return pa.table({
-        "doc_id": pa.array(joined("docs", np.int64), mask=(flags & 2) == 0), "text_id": joined("texts", np.int64),
-        "tokens": runs.astype(np.int64), "target": sums[0], "background": sums[1],
-    })
+    return parts.select(
+        F.col("doc_id").alias(doc_id), F.col("tokens").alias("n_tokens"), "target_loss", "background_loss",
+        (F.col("target_loss") - F.col("background_loss")).alias("score"),
+    )
+
+
+def _losses(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """What the bigrams of one fragment add to each text's losses under both models, packed by bucket of the text."""
+
+    def lose(rows: pa.Table) -> pa.Table:
+        bigrams, flags, runs = unpack(rows, "items", np.uint32), unpack(rows, "flags", np.uint8), unpack(rows, "runs", np.uint32)
+        targeted = np.repeat(flags & 1, runs)
+        kinds, where = np.unique(bigrams, return_inverse=True)
+        first, context = np.unique(kinds >> np.uint32(16), return_inverse=True)
+        run = np.repeat(np.arange(len(runs)), runs)
+        own_count, own_total = _repeats(run, bigrams), _repeats(run, bigrams >> np.uint32(16))
+        starts = np.cumsum(runs, dtype=np.int64) - runs
+        sums = []
+        for weights in (targeted, None):
+            count = np.bincount(where, weights, len(kinds))
+            total = np.bincount(context, count, len(first))[context]
+            own = 1 if weights is None else weights
+            loss = np.log(total[where] - own * own_total + SMOOTHING * VOCABULARY) - np.log(count[where] - own * own_count + SMOOTHING)
+            sums.append(np.add.reduceat(loss, starts))
+        docs, texts = unpack(rows, "docs", np.int64), unpack(rows, "texts", np.int64)
+        columns = {"docs": docs, "texts": texts, "flags": flags, "tokens": runs, "target": sums[0], "background": sums[1]}
+        return pack((docs ^ texts).view(np.uint64) % np.uint64(buckets), columns)
+
+    return lose
 
 
 def _repeats(run: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each value, how often it occurs in its run; equal values of a run stand together."""
-    new = np.flatnonzero(np.concatenate(([True], (run[1:] != run[:-1]) | (values[1:] != values[:-1])))) if len(run) else np.zeros(0, int)
-    lengths = np.diff(np.append(new, len(run)))
+    lengths = np.diff(np.append(run_starts(run, values), len(run)))
     return np.repeat(lengths, lengths)
+
+
+def _sums(rows: pa.Table) -> pa.Table:
+    """The mean losses of each text in one bucket."""
+    docs, texts, known = unpack(rows, "docs", np.int64), unpack(rows, "texts", np.int64), unpack(rows, "flags", np.uint8) & 2
+    order = np.lexsort((texts, docs, known))
+    starts = run_starts(known[order], docs[order], texts[order])
+    tokens, target, background = (np.add.reduceat(unpack(rows, name, kind)[order], starts) for name, kind in (("tokens", np.uint32), ("target", float), ("background", float)))
+    return pa.table({
+        "doc_id": pa.array(docs[order][starts], mask=known[order][starts] == 0), "tokens": tokens.astype(np.int64),
+        "target_loss": target / tokens, "background_loss": background / tokens,
+    })
