@@ -18,7 +18,7 @@ Every text becomes the set of its distinct word n-grams (shingles), each a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowpair.llm.components import connected_components
+from rowpair.llm.packed import pack, packed_schema, run_starts, unpack
 from rowpair.llm.storage import checkpointed
 from rowpair.llm.words import gram_hashes, mix, slices, with_text_columns, word_hashes
 
@@ -34,6 +35,7 @@ FRAGMENT_BYTES = 16 << 20  # bytes of text for each fragment of the shingle orde
 _PART_STARTS = [4, 8, 32, 128, 1024]
 _PARTS = [f"part{i}" for i in range(1, len(_PART_STARTS) + 2)]
 _HASH_BITS = 58
+_PACKED = packed_schema("sets", "sizes", "runs", "items")
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -63,63 +65,71 @@ def with_shingle_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
 
 
 def _to_fragments(texts: DataFrame, text: str, words: int, fragments: int) -> DataFrame:
-    """The shingles of all texts, packed by fragment: hashes, and runs of them that belong to one set."""
+    """The shingles of all texts, packed by the fragment of the order they lie in."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             sets, ids, sizes = shingle_sets(batch.column(text), words)
             hashes = np.concatenate(sets)
-            if not len(hashes):
-                continue
-            fragment = ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(fragment, kind="stable")
-            fragment, hashes = fragment[order], hashes[order]
-            owner = np.repeat(np.arange(len(sets)), sizes)[order]
-            new = np.concatenate(([True], (owner[1:] != owner[:-1]) | (fragment[1:] != fragment[:-1])))
-            runs = np.flatnonzero(new)
-            lengths = np.diff(np.append(runs, len(hashes))).astype(np.uint32)
-            owner = owner[runs]
-            present = np.unique(fragment)
-            cuts = np.append(np.searchsorted(fragment, present), len(fragment))
-            run_cuts = np.searchsorted(runs, cuts)
-            columns = [[], [], [], []]
-            for i in range(len(present)):
-                mine = slice(run_cuts[i], run_cuts[i + 1])
-                for column, values in zip(columns, (hashes[cuts[i] : cuts[i + 1]], ids[owner[mine]], sizes[owner[mine]].astype(np.uint32), lengths[mine])):
-                    column.append(values.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(present), *(pa.array(c, pa.binary()) for c in columns)], names=["fragment", "hashes", "sets", "sizes", "runs"])
-
-    return texts.mapInArrow(pack, "fragment int, hashes binary, sets binary, sizes binary, runs binary")
-
-
-def _shared_in_fragment(rows: pa.Table) -> pa.Table:
-    """The shingles of one fragment that occur in several distinct sets, by set, as keys of the global order."""
-    joined = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-    hashes, sets, sizes = joined("hashes", np.uint64), joined("sets", np.uint64), joined("sizes", np.uint32)
-    run = np.repeat(np.arange(len(sets), dtype=np.int32), joined("runs", np.uint32))
-    order = np.argsort(hashes)
-    same = hashes[order][1:] == hashes[order][:-1]
-    order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-    hashes, run = hashes[order], run[order]
-    order = np.lexsort((sets[run], hashes))
-    hashes, run = hashes[order], run[order]
-    if len(hashes):  # equal texts have equal sets, which count once
-        once = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (sets[run][1:] != sets[run][:-1])))
-        hashes, run = hashes[once], run[once]
-    _, where, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    count = count[where] if len(hashes) else np.zeros(0, int)
-    hashes, run, count = hashes[count > 1], run[count > 1], count[count > 1]
-    part = np.searchsorted(_PART_STARTS, count, "right") + 1
-    keys = (part.astype(np.int64) << _HASH_BITS) | (hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
-    order = np.lexsort((keys, sets[run]))
-    keys, run = keys[order], run[order]
-    owner = sets[run]
-    starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))) if len(owner) else np.zeros(0, int)
-    return pa.table({
-        "set_id": owner[starts].view(np.int64),
-        "size": sizes[run[starts]].astype(np.int32),
-        "keys": pa.ListArray.from_arrays(np.append(starts, len(keys)).astype(np.int32), pa.array(keys)),
-    })
+            fragment = (hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            starts = run_starts(owner, fragment)
+            columns = {"sets": ids[owner[starts]], "sizes": sizes[owner[starts]].astype(np.uint32)}
+            yield from pack(fragment[starts], columns, np.diff(np.append(starts, len(hashes))), hashes).to_batches()
+
+    return texts.mapInArrow(split, _PACKED)
+
+
+def _shared_in_fragment(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """Of one fragment's shingles, those in several distinct sets, as keys of the global order.
+
+    They are packed by bucket of their set.
+    """
+
+    def share(rows: pa.Table) -> pa.Table:
+        hashes, sets, sizes = unpack(rows, "items", np.uint64), unpack(rows, "sets", np.uint64), unpack(rows, "sizes", np.uint32)
+        run = np.repeat(np.arange(len(sets), dtype=np.int32), unpack(rows, "runs", np.uint32))
+        order = np.argsort(hashes)
+        same = hashes[order][1:] == hashes[order][:-1]
+        order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
+        order = order[np.lexsort((sets[run[order]], hashes[order]))]
+        once = run_starts(hashes[order], sets[run[order]])  # equal texts have equal sets, which count once
+        hashes, run = hashes[order][once], run[order][once]
+        starts = run_starts(hashes)
+        count = np.diff(np.append(starts, len(hashes)))
+        count = np.repeat(count, count)
+        hashes, run, count = hashes[count > 1], run[count > 1], count[count > 1]
+        part = np.searchsorted(_PART_STARTS, count, "right") + 1
+        keys = (part.astype(np.int64) << _HASH_BITS) | (hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
+        order = np.argsort(sets[run], kind="stable")
+        keys, run = keys[order], run[order]
+        starts = run_starts(sets[run])
+        owner = run[starts]
+        columns = {"sets": sets[owner], "sizes": sizes[owner]}
+        return pack(sets[owner] % np.uint64(buckets), columns, np.diff(np.append(starts, len(keys))), keys)
+
+    return share
+
+
+def _whole_sets(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """The sets of one bucket with all their shared keys in order, if these are enough for a link."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        keys, sets, sizes = unpack(rows, "items", np.int64), unpack(rows, "sets", np.uint64), unpack(rows, "sizes", np.uint32)
+        run = np.repeat(np.arange(len(sets)), unpack(rows, "runs", np.uint32))
+        order = np.lexsort((keys, sets[run]))
+        keys, run = keys[order], run[order]
+        starts = run_starts(sets[run])
+        count = np.diff(np.append(starts, len(keys)))
+        size = sizes[run[starts]].astype(np.int64)
+        enough = 100 * count >= percent * size
+        return pa.table({
+            "set_id": sets[run[starts]][enough].view(np.int64),
+            "size": size[enough].astype(np.int32),
+            "keys": pa.ListArray.from_arrays(np.append(0, np.cumsum(count[enough])).astype(np.int32), pa.array(keys[np.repeat(enough, count)])),
+        })
+
+    return gather
 
 
 def _needed(size: np.ndarray | Column, percent: int) -> np.ndarray | Column:
@@ -182,9 +192,8 @@ def similar_sets(docs: DataFrame, text: str = "text", words: int = 5, percent: i
     fragments = 1 + size // FRAGMENT_BYTES
     sets = (
         _to_fragments(docs.select(text), text, words, fragments)
-        .groupBy("fragment").applyInArrow(_shared_in_fragment, "set_id long, size int, keys array<long>")
-        .groupBy("set_id", "size").agg(F.sort_array(F.flatten(F.collect_list("keys"))).alias("keys"))
-        .where(100 * F.size("keys") >= percent * F.col("size"))
+        .groupBy("part").applyInArrow(_shared_in_fragment(fragments), _PACKED)
+        .groupBy("part").applyInArrow(_whole_sets(percent), "set_id long, size int, keys array<long>")
     )
     sets = checkpointed(sets)
     entries = sets.mapInArrow(_prefixes(percent), "key long, set_id long, size int, typical int, " + ", ".join(f"{p} int" for p in _PARTS))
