@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowpair.llm.words import ALPHANUMERIC, with_text_columns, word_hashes
 
 MAX_POSITIVE = 2_000  # confirmed examples to learn from
-MAX_UNLABELLED = 6_000  # other texts to learn from
+MAX_UNLABELLED = 4_000  # other texts to learn from
 _STEMS = (None, 4, 6)  # features: whole words, and words that begin with the same bytes
 _MIN_SHARE = 0.02  # share of the confirmed examples that must have a feature
 _MAX_FEATURES = 1_024
