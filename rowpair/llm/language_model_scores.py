@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowpair.llm.packed import pack, packed_schema, run_starts, unpack
+from rowpair.llm.packed import run_starts, unpack
 from rowpair.llm.words import ALPHANUMERIC, slices, word_hashes
 
 FRAGMENT_BYTES = 16 << 20  # bytes of text for each fragment of the bigram counts
 VOCABULARY = 1 << 16  # both models share these word ids; 0 marks the ends of a text
 SMOOTHING = 0.01  # added to the count of each bigram
+_SLICE_TEXTS = 1 << 15  # texts numbered together; the bit above marks the target's
 
 
 def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -28,38 +30,27 @@ def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id"
     Returns the id column, n_tokens, target_loss and background_loss (nats for
     each token) and score, their difference: the lower, the more the text is
     like the target. A text's own counts are left out of both models when it is
-    scored, so the texts of the target have no advantage. Rows that repeat both
-    id and text give one row.
+    scored, so the texts of the target have no advantage. Repeated rows and rows
+    without an id are scored like any other.
 
     The bigrams of all texts are packed by their first word into fragments. A
     fragment holds every bigram of its first words, so it knows their counts
     in both models and returns each text's part of the two sums.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(is_target), F.lit(False)).alias("target"), F.xxhash64(text).alias("text_id"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(is_target), F.lit(False)).alias("target"))
     fragments = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // FRAGMENT_BYTES
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text"):
-            hashes, bounds = word_hashes(batch.column("text"), ALPHANUMERIC)
-            ids = (hashes % np.uint64(VOCABULARY - 1)).astype(np.uint64) + np.uint64(1)
-            after = np.insert(ids, bounds[1:], 0)  # every text's words, then its end
-            before = np.insert(ids, bounds[:-1], 0)
-            owner = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(bounds) + 1)
-            # Sorted within each text, so that a fragment sees what a text repeats.
-            rows = np.sort(owner << np.uint64(32) | before << np.uint64(16) | after)
-            bigrams, owner = rows.astype(np.uint32), (rows >> np.uint64(32)).astype(np.int64)
-            fragment = (bigrams >> np.uint32(16)).astype(np.int64) * fragments >> 16
-            starts = run_starts(owner, fragment)
-            doc = batch.column("doc_id")
-            known = doc.is_valid().to_numpy(zero_copy_only=False)
-            flags = batch.column("target").to_numpy(zero_copy_only=False).astype(np.uint8) + 2 * known.astype(np.uint8)
-            columns = {"docs": doc.fill_null(0).to_numpy(), "texts": batch.column("text_id").to_numpy(), "flags": flags}
-            yield from pack(fragment[starts], {n: c[owner[starts]] for n, c in columns.items()}, np.diff(np.append(starts, len(bigrams))), bigrams).to_batches()
+            for start in range(0, batch.num_rows, _SLICE_TEXTS):
+                yield _bigrams(batch.slice(start, _SLICE_TEXTS), number, fragments)
+                number += 1
 
     parts = (
-        rows.mapInArrow(split, packed_schema("docs", "texts", "flags", "runs", "items"))
-        .groupBy("part").applyInArrow(_losses(fragments), packed_schema("docs", "texts", "flags", "tokens", "target", "background"))
-        .groupBy("part").applyInArrow(_sums, "doc_id long, tokens long, target_loss double, background_loss double")
+        rows.mapInArrow(split, "part int, slice long, bigrams binary, texts binary, ids array<long>")
+        .groupBy("part").applyInArrow(_losses, "slice long, texts binary, tokens binary, target binary, background binary, ids array<long>")
+        .groupBy("slice").applyInArrow(_means, "doc_id long, tokens long, target_loss double, background_loss double")
     )
     return parts.select(
         F.col("doc_id").alias(doc_id), F.col("tokens").alias("n_tokens"), "target_loss", "background_loss",
@@ -67,44 +58,65 @@ def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id"
     )
 
 
-def _losses(buckets: int) -> Callable[[pa.Table], pa.Table]:
-    """What the bigrams of one fragment add to each text's losses under both models, packed by bucket of the text."""
-
-    def lose(rows: pa.Table) -> pa.Table:
-        bigrams, flags, runs = unpack(rows, "items", np.uint32), unpack(rows, "flags", np.uint8), unpack(rows, "runs", np.uint32)
-        targeted = np.repeat(flags & 1, runs)
-        kinds, where = np.unique(bigrams, return_inverse=True)
-        first, context = np.unique(kinds >> np.uint32(16), return_inverse=True)
-        run = np.repeat(np.arange(len(runs)), runs)
-        own_count, own_total = _repeats(run, bigrams), _repeats(run, bigrams >> np.uint32(16))
-        starts = np.cumsum(runs, dtype=np.int64) - runs
-        sums = []
-        for weights in (targeted, None):
-            count = np.bincount(where, weights, len(kinds))
-            total = np.bincount(context, count, len(first))[context]
-            own = 1 if weights is None else weights
-            loss = np.log(total[where] - own * own_total + SMOOTHING * VOCABULARY) - np.log(count[where] - own * own_count + SMOOTHING)
-            sums.append(np.add.reduceat(loss, starts))
-        docs, texts = unpack(rows, "docs", np.int64), unpack(rows, "texts", np.int64)
-        columns = {"docs": docs, "texts": texts, "flags": flags, "tokens": runs, "target": sums[0], "background": sums[1]}
-        return pack((docs ^ texts).view(np.uint64) % np.uint64(buckets), columns)
-
-    return lose
-
-
-def _repeats(run: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each value, how often it occurs in its run; equal values of a run stand together."""
-    lengths = np.diff(np.append(run_starts(run, values), len(run)))
-    return np.repeat(lengths, lengths)
+def _bigrams(batch: pa.RecordBatch, number: int, fragments: int) -> pa.RecordBatch:
+    """The bigrams of one slice of texts by fragment, each with the number of its text.
 
+    The first row also carries the ids of the slice's texts.
+    """
+    hashes, bounds = word_hashes(batch.column("text"), ALPHANUMERIC)
+    ids = hashes % np.uint64(VOCABULARY - 1) + np.uint64(1)
+    after = np.insert(ids, bounds[1:], 0)  # every text's words, then its end
+    before = np.insert(ids, bounds[:-1], 0)
+    target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.uint64) * np.uint64(_SLICE_TEXTS)
+    text = np.repeat(np.arange(batch.num_rows, dtype=np.uint64) + target, np.diff(bounds) + 1)
+    # Sorted within each text, so that a fragment sees what a text repeats.
+    rows = np.sort(text << np.uint64(32) | before << np.uint64(16) | after)
+    bigrams, text = rows.astype(np.uint32), (rows >> np.uint64(32)).astype(np.uint16)
+    fragment = (bigrams >> np.uint32(16)).astype(np.int64) * fragments >> 16
+    order = np.argsort(fragment, kind="stable")
+    present, cuts = np.unique(fragment[order], return_index=True)
+    cut = lambda values: pa.array([part.tobytes() for part in np.split(values[order], cuts[1:])], pa.binary())
+    owners = pa.array([batch.column("doc_id").to_pylist()] + [None] * (len(present) - 1), pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(present.astype(np.int32)), pa.array(np.full(len(present), number)), cut(bigrams), cut(text), owners],
+        names=["part", "slice", "bigrams", "texts", "ids"],
+    )
 
-def _sums(rows: pa.Table) -> pa.Table:
-    """The mean losses of each text in one bucket."""
-    docs, texts, known = unpack(rows, "docs", np.int64), unpack(rows, "texts", np.int64), unpack(rows, "flags", np.uint8) & 2
-    order = np.lexsort((texts, docs, known))
-    starts = run_starts(known[order], docs[order], texts[order])
-    tokens, target, background = (np.add.reduceat(unpack(rows, name, kind)[order], starts) for name, kind in (("tokens", np.uint32), ("target", float), ("background", float)))
+
+def _losses(rows: pa.Table) -> pa.Table:
+    """What the bigrams of one fragment add to each text's losses under both models."""
+    bigrams, texts = unpack(rows, "bigrams", np.uint32), unpack(rows, "texts", np.uint16)
+    sizes = np.array([len(b) // 4 for b in rows.column("bigrams").to_pylist()])
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    kinds, where = np.unique(bigrams, return_inverse=True)
+    first, context = np.unique(kinds >> np.uint32(16), return_inverse=True)
+    own_count, own_total = _repeats(row, texts, bigrams), _repeats(row, texts, bigrams >> np.uint32(16))
+    starts = run_starts(row, texts)
+    sums = []
+    for weights in ((texts >= _SLICE_TEXTS).astype(np.int64), None):
+        count = np.bincount(where, weights, len(kinds))
+        total = np.bincount(context, count, len(first))[context]
+        own = 1 if weights is None else weights
+        loss = np.log(total[where] - own * own_total + SMOOTHING * VOCABULARY) - np.log(count[where] - own * own_count + SMOOTHING)
+        sums.append(np.add.reduceat(loss, starts).astype(np.float32))
+    cuts = np.searchsorted(row[starts], np.arange(1, len(sizes)))
+    cut = lambda values: pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary())
+    tokens = np.diff(np.append(starts, len(row))).astype(np.uint32)
     return pa.table({
-        "doc_id": pa.array(docs[order][starts], mask=known[order][starts] == 0), "tokens": tokens.astype(np.int64),
-        "target_loss": target / tokens, "background_loss": background / tokens,
+        "slice": rows.column("slice"), "texts": cut(texts[starts] % _SLICE_TEXTS), "tokens": cut(tokens),
+        "target": cut(sums[0]), "background": cut(sums[1]), "ids": rows.column("ids"),
     })
+
+
+def _repeats(*keys: np.ndarray) -> np.ndarray:
+    """For each element, how often its keys occur in a row; equal ones stand together."""
+    lengths = np.diff(np.append(run_starts(*keys), len(keys[0])))
+    return np.repeat(lengths, lengths)
+
+
+def _means(rows: pa.Table) -> pa.Table:
+    """The mean losses of each text of one slice."""
+    ids = next(i for i in rows.column("ids").to_pylist() if i is not None)
+    texts = unpack(rows, "texts", np.uint16)
+    tokens, target, background = (np.bincount(texts, unpack(rows, name, kind), len(ids)) for name, kind in (("tokens", np.uint32), ("target", np.float32), ("background", np.float32)))
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "tokens": tokens.astype(np.int64), "target_loss": target / tokens, "background_loss": background / tokens})

@@ -21,6 +21,8 @@ SITE_RULES = [
     ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
 ]
 
+TRUSTED_SOURCE = "src1"  # what the corpus should read like
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -58,10 +60,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.inline("leaks"))
 
 
-def quality_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's cross-entropy difference between documents labelled good and all documents."""
-    good = table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+def trusted_source_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference between the documents of a trusted source and all documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", (F.col("source") == TRUSTED_SOURCE).alias("is_target"))
     return score_against_target(docs, "is_target")
 
 
