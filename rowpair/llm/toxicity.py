@@ -14,7 +14,8 @@ from rowpair.llm.words import ALPHANUMERIC, with_text_columns, word_hashes
 MAX_POSITIVE = 2_000  # confirmed examples to learn from
 MAX_UNLABELLED = 4_000  # other texts to learn from
 _STEMS = (None, 4, 6)  # features: whole words, and words that begin with the same bytes
-_MIN_SHARE = 0.02  # share of the confirmed examples that must have a feature
+_MIN_SHARE = 0.02  # share of the confirmed examples that must have a feature,
+_MIN_TEXTS = 5  # and their number
 _MAX_FEATURES = 1_024
 _LEAST_WORDS = 20  # a shorter text counts as this long, so that one word isn't everything
 _SMALL = 1e-3
@@ -78,7 +79,7 @@ def fit_positive_unlabelled(owner: np.ndarray, feature: np.ndarray, rate: np.nda
     mean_positive = np.bincount(column, weight * rate, len(features))
     mean_other = np.bincount(column, (~positive / max(1, texts - confirmed))[owner] * rate, len(features))
     lift = np.log(mean_positive + _SMALL) - np.log(mean_other + _SMALL)
-    usable = np.flatnonzero((spread >= _MIN_SHARE) & (lift > 0.5))
+    usable = np.flatnonzero((spread >= max(_MIN_SHARE, min(_MIN_TEXTS, confirmed) / confirmed - 1e-9)) & (lift > 0.5))
     usable = np.sort(usable[np.argsort(-(lift * np.sqrt(spread))[usable], kind="stable")[:_MAX_FEATURES]])
     if not len(usable):
         return RateClassifier(np.zeros(0, np.uint64), np.zeros(0), -30.0)
