@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +74,20 @@ def fit_positive_unlabelled(owner: np.ndarray, feature: np.ndarray, rate: np.nda
     texts, confirmed = len(positive), int(positive.sum())
     if not confirmed:
         return RateClassifier(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    features, column = np.unique(feature, return_inverse=True)
+    # Most features are too rare among the positives; they go first, to save memory.
+    features, texts_with = np.unique(feature[positive[owner]], return_counts=True)
+    features = features[texts_with >= max(_MIN_SHARE * confirmed, min(_MIN_TEXTS, confirmed))]
+    if not len(features):
+        return RateClassifier(features, np.zeros(0), -30.0)
+    column = np.minimum(np.searchsorted(features, feature), len(features) - 1).astype(np.int32)
+    kept = features[column] == feature
+    owner, column, rate = owner[kept], column[kept], rate[kept]
     weight = np.where(positive, 1 / confirmed, 0)[owner]
     spread = np.bincount(column, weight, len(features))
     mean_positive = np.bincount(column, weight * rate, len(features))
     mean_other = np.bincount(column, (~positive / max(1, texts - confirmed))[owner] * rate, len(features))
     lift = np.log(mean_positive + _SMALL) - np.log(mean_other + _SMALL)
-    usable = np.flatnonzero((spread >= max(_MIN_SHARE, min(_MIN_TEXTS, confirmed) / confirmed - 1e-9)) & (lift > 0.5))
+    usable = np.flatnonzero(lift > 0.5)
     usable = np.sort(usable[np.argsort(-(lift * np.sqrt(spread))[usable], kind="stable")[:_MAX_FEATURES]])
     if not len(usable):
         return RateClassifier(np.zeros(0, np.uint64), np.zeros(0), -30.0)
@@ -135,10 +143,10 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         return [pack(feature), pack(rate.astype(np.float32))]
 
     found = with_text_columns(texts, "text", "features binary, rates binary", packed).select("confirmed", "features", "rates").toArrow()
-    joined = lambda name, kind: np.frombuffer(b"".join(found.column(name).to_pylist()), kind)
-    sizes = np.array([len(f) // 8 for f in found.column("features").to_pylist()], np.int64)
+    values = lambda name, kind: np.frombuffer(found.column(name).combine_chunks().cast(pa.large_binary()).buffers()[2] or b"", kind)
+    sizes = pc.binary_length(found.column("features")).to_numpy() // 8
     positive = np.array(found.column("confirmed").to_pylist(), bool)
-    return fit_positive_unlabelled(np.repeat(np.arange(len(sizes)), sizes), joined("features", np.uint64), joined("rates", np.float32).astype(float), positive)
+    return fit_positive_unlabelled(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), values("features", np.uint64), values("rates", np.float32), positive)
 
 
 def score_toxicity(docs: DataFrame, model: RateClassifier, text: str = "text", threshold: float = 0.7) -> DataFrame:
