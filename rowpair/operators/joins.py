@@ -152,11 +152,11 @@ def rank_right(
     """Number the right rows of each key densely from 0 and count them.
 
     The per-key totals come first, in a small pre-aggregated job (written to
-    the checkpoint folder when the session names one), and are broadcast
-    when they have at most `max_broadcast_rows` rows. Each key is
-    then salted into ceil(n / rows_per_bucket) buckets by a hash of its
-    rows, so no ranking task sorts more than about rows_per_bucket rows
-    however hot the key is. Rows are ranked within (key, bucket); a small
+    the checkpoint folder when the session names one), and are broadcast to
+    the left side when they have at most `max_broadcast_rows` rows. A key with
+    more than rows_per_bucket rows is salted into ceil(n / rows_per_bucket)
+    buckets by a hash of its rows, so no ranking task sorts more than about
+    rows_per_bucket rows of a key, however hot it is and however many keys there are. Rows are ranked within (key, bucket); a small
     table of per-bucket counts gives each bucket's offset in its key, and it
     meets the ranked rows where they already are, partitioned by (key,
     bucket).
@@ -170,13 +170,16 @@ def rank_right(
         # instead of scanning the right side again, and its lineage is cut.
         totals = totals.checkpoint(eager=True)
     keys, rows = totals.agg(F.count(F.lit(1)), F.sum(n)).first()
-    if keys <= max_broadcast_rows:
-        totals = F.broadcast(totals)
     rows = rows or 0
-    buckets = F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col(n) / F.lit(int(rows_per_bucket))))
+    # Only keys that overflow a bucket are salted. There is at most one of them
+    # for every rows_per_bucket right rows, so they can always be broadcast.
+    hot = totals.where(F.col(n) > int(rows_per_bucket))
+    buckets = F.ceil(F.col(n) / F.lit(int(rows_per_bucket)))
+    bucket = F.pmod(F.xxhash64(*[F.col(x) for x in order]), buckets)
     salted = (
-        right.join(totals, on)
-        .withColumn(b, F.pmod(F.xxhash64(*[F.col(x) for x in order]), buckets))
+        right.dropna(subset=on)
+        .join(F.broadcast(hot), on, "left")
+        .withColumn(b, F.coalesce(bucket, F.lit(0)))
         .drop(n)
     )
     counts = salted.groupBy(*on, b).agg(F.count(F.lit(1)).alias(c))
@@ -188,6 +191,8 @@ def rank_right(
         .join(offsets, on + [b])
         .select(*on, (F.col(off) + F.col(rk)).alias(idx), *payload)
     )
+    if keys <= max_broadcast_rows:
+        totals = F.broadcast(totals)
     return RankedRight(ranked, totals, rows)
 
 

@@ -16,7 +16,7 @@ import pytest
 
 from rowpair.operators.schema import HeaderError
 from rowpair.plans import associate as job
-from rowpair.sinks.files import RESULT_FILE_NAME
+from rowpair.sinks.files import RESULT_FILE_NAME, write_sharded
 
 CASES = [
     # name, left files, right files, expected lines (None: the job fails)
@@ -29,7 +29,7 @@ CASES = [
      {"a.csv": "id,w\n1,x\n"},
      ["id,v,id,w", "id,v,id,w", "1,a,1,x", "1,a,1,x"]),
     ("only_top_level_csv",
-     {"a.csv": "id,v\n1,a\n", "n.txt": "1,t\n", "sub/c.csv": "1,s\n", "d=1/p.csv": "1,p\n", "a.csv.bak": "1,b\n"},
+     {"a.csv": "id,v\n1,a\n", "n.txt": "1,t\n", "sub/c.csv": "1,s\n", "d=1/p.csv": "1,p\n", "x.csv/part-0.txt": "1,x\n", "a.csv.bak": "1,b\n"},
      {"a.csv": "id,w\n1,x\n"},
      ["id,v,id,w", "1,a,1,x"]),
     ("left_order_picks_one_key",
@@ -195,3 +195,12 @@ def test_folder_header_and_key_discovery(spark, tmp_path):
     assert [tuple(r) for r in job.discover_folder_join_key(spark, lf, rf).collect()] == [("id", 1, 0)]
     with pytest.raises(HeaderError):
         job.discover_folder_header(spark, str(tmp_path / "missing"))
+
+
+def test_shards_of_another_count_are_refused_and_equal_lines_spread(spark, tmp_path):
+    lines = spark.range(400).selectExpr("'same' as line")
+    written = write_sharded(lines, str(tmp_path), 4)
+    assert all(Path(p.removeprefix("file:")).read_text().count("same") > 50 for p in written)
+    with pytest.raises(FileExistsError):
+        write_sharded(lines, str(tmp_path), 2)
+    assert sorted(p.name for p in tmp_path.glob("*.csv")) == sorted(Path(p).name for p in written)

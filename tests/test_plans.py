@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from rowpair.operators.joins import rank_right
 from rowpair.plans import catalog_jobs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -57,3 +58,12 @@ def test_top_k_is_limited_per_task_before_the_shuffle(spark, sf001):
 def test_headers_read_only_first_lines(spark, sf001):
     plan = _plan(spark, catalog_jobs.discover_join_keys_all_feeds(spark, sf001))
     assert "EqualTo(line_no,1)" in plan
+
+
+def test_hot_keys_are_split_however_many_keys_there_are(spark):
+    right = spark.range(3000).selectExpr("if(id < 2000, 0, id) as k", "id as v")
+    ranked = rank_right(right, ["k"], ["v"], rows_per_bucket=100, max_broadcast_rows=0).ranked
+    plan = _plan(spark, ranked)
+    assert "hashpartitioning(k" in plan and "__rp_b" in plan.split("hashpartitioning(k")[1].split(")")[0]
+    found = ranked.groupBy("k").agg({"__rp_idx": "max", "*": "count"}).collect()
+    assert all(r["max(__rp_idx)"] + 1 == r["count(1)"] for r in found) and len(found) == 1001
