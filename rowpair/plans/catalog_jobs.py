@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowpair.functions.draws import fresh_seed
 from rowpair.operators import joins, keys, sampling, schema
-from rowpair.plans import reports
+from rowpair.plans import audits, reports
 from rowpair.plans.associate import pair_all_feeds, pair_typed
 from rowpair.sources.catalog import (
     FEED_FOLDER_TEMPLATE,
@@ -254,10 +254,32 @@ def match_rate_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def estimate_key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct keys per feed: feed_id, left_keys, right_keys, shared_keys."""
+    """Distinct keys per feed: feed_id, left_keys, right_keys, shared_keys."""
     return reports.estimate_key_overlap(_catalog(spark, tables_dir))
 
 
+def files_landed_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV files that repeat an earlier file of their folder: path, first_path, lines."""
+    return audits.files_landed_twice(_catalog(spark, tables_dir))
+
+
+def keys_lost_to_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type1 keys that miss a type2 key only by case or outer space, with both row counts."""
+    return audits.keys_lost_to_spelling(_catalog(spark, tables_dir))
+
+
+def compare_column_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type1 lines that each pair of columns would match, per feed."""
+    return audits.compare_column_pairs(_catalog(spark, tables_dir))
+
+
+def hot_key_partner_spread(
+    spark: SparkSession, tables_dir: str, seed: int | None = DEFAULT_SEED
+) -> DataFrame:
+    """How evenly the partners drawn for each key spread over its type2 lines."""
+    return audits.hot_key_partner_spread(_catalog(spark, tables_dir), fresh_seed() if seed is None else seed)
+
+
 def check_run_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged run request checked before running: run_id, feed_id, outcome."""
     catalog = _catalog(spark, tables_dir)

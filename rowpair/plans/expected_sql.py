@@ -236,6 +236,44 @@ SELECT f.feed_id,
 FROM feeds f LEFT JOIN cnt c ON c.folder = f.left_folder LEFT JOIN agg a ON a.feed_id = f.feed_id
 """
 
+FILES_LANDED_TWICE_SQL = f"""
+WITH {_HEADERS},
+sides AS (SELECT * FROM l1 WHERE suffix(folder, '/type1') UNION ALL SELECT * FROM l2 WHERE suffix(folder, '/type2')),
+files AS (SELECT folder, path, list(line ORDER BY line_no) AS content FROM sides GROUP BY folder, path),
+ordered AS (SELECT f.*, first_value(f.path) OVER (PARTITION BY folder, content ORDER BY landed_at, f.path) AS first_path
+            FROM files f JOIN landed_files x ON x.path = f.path)
+SELECT path, first_path, CAST(len(content) AS BIGINT) AS lines FROM ordered WHERE path <> first_path
+"""
+
+KEYS_LOST_TO_SPELLING_SQL = f"""
+WITH {_FEEDS}, {_SIZES},
+s AS (SELECT *, lower(regexp_replace(key, '^[\\x00-\\x20\\x85\\pZ]+|[\\x00-\\x20\\x85\\pZ]+$', '', 'g')) AS spelling FROM sizes)
+SELECT a.feed_id, a.key, b.key AS right_key, a.left_rows, b.right_rows
+FROM s a JOIN s b ON a.feed_id = b.feed_id AND a.spelling = b.spelling
+WHERE a.spelling <> '' AND a.left_rows > 0 AND a.right_rows = 0 AND b.right_rows > 0
+"""
+
+COMPARE_COLUMN_PAIRS_SQL = f"""
+WITH {_FEEDS},
+named AS (SELECT * FROM fk WHERE len(ln) > 0 AND len(rn) > 0),
+a AS (SELECT n.feed_id, unnest(range(len(n.ln))) AS pos, {_fields('l.line')} AS f FROM l1 l JOIN named n ON l.folder = n.left_folder),
+b AS (SELECT n.feed_id, unnest(range(len(n.rn))) AS pos, {_fields('l.line')} AS f FROM l2 l JOIN named n ON l.folder = n.right_folder),
+av AS (SELECT feed_id, pos, {_trim('f[pos + 1]')} AS v, count(*) AS n FROM a GROUP BY ALL),
+bv AS (SELECT DISTINCT feed_id, pos, {_trim('f[pos + 1]')} AS v FROM b)
+SELECT av.feed_id, CAST(av.pos AS INTEGER) AS left_pos, CAST(bv.pos AS INTEGER) AS right_pos,
+       any_value(n.ln[av.pos + 1]) AS left_name, any_value(n.rn[bv.pos + 1]) AS right_name,
+       CAST(sum(av.n) AS BIGINT) AS left_matched, CAST(count(*) AS BIGINT) AS shared_values
+FROM av JOIN bv ON av.feed_id = bv.feed_id AND av.v = bv.v JOIN named n ON n.feed_id = av.feed_id
+WHERE av.v <> '' GROUP BY av.feed_id, av.pos, bv.pos
+"""
+
+ESTIMATE_KEY_OVERLAP_SQL = f"""
+WITH {_FEEDS}, {_SIZES}
+SELECT ok.feed_id, count(*) FILTER (left_rows > 0) AS left_keys, count(*) FILTER (right_rows > 0) AS right_keys,
+       count(*) FILTER (left_rows > 0 AND right_rows > 0) AS shared_keys
+FROM ok LEFT JOIN sizes ON sizes.feed_id = ok.feed_id GROUP BY ok.feed_id
+"""
+
 CHECK_RUN_INPUTS_SQL = f"""
 WITH {_HEADERS},
 runs AS (SELECT DISTINCT run_id, feed_id, type1_folder, type2_folder FROM feed_runs),
@@ -271,5 +309,9 @@ EXPECTED_SQL = {
     "key_group_sizes": KEY_GROUP_SIZES_SQL,
     "largest_key_groups": LARGEST_KEY_GROUPS_SQL,
     "match_rate_by_feed": MATCH_RATE_BY_FEED_SQL,
+    "estimate_key_overlap": ESTIMATE_KEY_OVERLAP_SQL,
+    "files_landed_twice": FILES_LANDED_TWICE_SQL,
+    "keys_lost_to_spelling": KEYS_LOST_TO_SPELLING_SQL,
+    "compare_column_pairs": COMPARE_COLUMN_PAIRS_SQL,
     "check_run_inputs": CHECK_RUN_INPUTS_SQL,
 }
