@@ -4,7 +4,7 @@
         [--errors-folder E] [--seed N] [--shards K] [--keep-unmatched]
 
 It writes O/associatedResult.csv (or K files with --shards), and with an
-errors folder also the rejected lines. Spark settings (master, memory,
+errors folder also the rejected lines. All options combine. Spark settings (master, memory,
 spark.checkpoint.dir) come from the usual places: spark-submit options,
 spark-defaults.conf or the environment.
 """
@@ -15,8 +15,9 @@ import argparse
 import sys
 
 from rowpair.operators.schema import HeaderError
-from rowpair.plans import associate
+from rowpair.plans.associate import run_pairing_job
 from rowpair.session import build_session
+from rowpair.sources.files import HiddenFileError
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -35,27 +36,14 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(argv)
     spark = build_session()
     try:
-        if args.shards:
-            written = associate.associate_sharded_output(
-                spark, args.type1_folder, args.type2_folder, args.output_folder, args.shards, args.seed
-            )
-        elif args.keep_unmatched:
-            written = [associate.associate_keep_unmatched(
-                spark, args.type1_folder, args.type2_folder, args.output_folder, args.seed
-            )]
-        elif args.errors_folder:
-            result, rejects = associate.associate_with_rejects(
-                spark, args.type1_folder, args.type2_folder, args.output_folder, args.errors_folder, args.seed
-            )
-            written = [result, *rejects]
-        else:
-            written = [associate.associate_folders(
-                spark, args.type1_folder, args.type2_folder, args.output_folder, args.seed
-            )]
-    except HeaderError as e:
+        results, rejects = run_pairing_job(
+            spark, args.type1_folder, args.type2_folder, args.output_folder,
+            errors_folder=args.errors_folder, seed=args.seed, shards=args.shards, keep_unmatched=args.keep_unmatched,
+        )
+    except (HeaderError, HiddenFileError, FileExistsError) as e:
         print(f"rowpair: {e}", file=sys.stderr)
         return 2
-    for path in written:
+    for path in results + rejects:
         print(path)
     return 0
 

@@ -37,7 +37,7 @@ from rowpair.functions.text import header_names
 from rowpair.operators.schema import folder_headers, join_key_of
 from rowpair.plans.feeds import OK, mapping_status
 from rowpair.sinks.files import HadoopFiles
-from rowpair.sources.catalog import FEED_FOLDER_TEMPLATE, TYPE1, TYPE2, LandingCatalog, folder_lines
+from rowpair.sources.catalog import FEED_FOLDER_TEMPLATE, TYPE1, TYPE2, LandingCatalog
 
 EVENT_SCHEMA = "feed_id bigint, path string, landed_at timestamp"
 MAPPING_SCHEMA = "feed_id bigint, left_pos int, right_pos int, status string"
@@ -149,26 +149,27 @@ class LandedStreamJob:
         return [tuple(r) for r in rows]
 
     def _right_tables(self, spark: SparkSession, mappings: list[tuple]) -> tuple[DataFrame, DataFrame] | None:
-        parts = []
-        for fid, _, right_pos, status in mappings:
-            if status != OK:
-                continue
-            lines = folder_lines(self.catalog, self._folder(fid, TYPE2), TYPE2)
-            keyed = classify_lines(lines, right_pos).where(F.col("reason").isNull())
-            parts.append(
-                keyed.select(
-                    F.lit(fid).cast("bigint").alias("feed_id"),
-                    "key",
-                    F.col("path").alias("r_path"),
-                    F.col("line_no").alias("r_line_no"),
-                    F.col("line").alias("right_line"),
-                )
-            )
-        if not parts:
+        folders = [(self._folder(fid, TYPE2), fid, pos) for fid, _, pos, status in mappings if status == OK]
+        if not folders:
             return None
-        right = parts[0]
-        for p in parts[1:]:
-            right = right.unionByName(p)
+        # One scan for all new feeds; `folders` has one row for each of them.
+        path = F.col("path")
+        lines = (
+            self.catalog.type2_lines.where(is_csv_name(path))
+            .select(folder_of(path).alias("folder"), "path", "line_no", strip_final_cr("line").alias("line"))
+            .join(F.broadcast(spark.createDataFrame(folders, "folder string, feed_id bigint, pos int")), "folder")
+        )
+        right = (
+            classify_lines(lines, F.col("pos"))
+            .where(F.col("reason").isNull())
+            .select(
+                "feed_id",
+                "key",
+                F.col("path").alias("r_path"),
+                F.col("line_no").alias("r_line_no"),
+                F.col("line").alias("right_line"),
+            )
+        )
         ranked = rank_right(right, ["feed_id", "key"], ["r_path", "r_line_no"])
         return ranked.ranked.select("feed_id", "key", "__rp_idx", "right_line"), ranked.totals
 
@@ -178,6 +179,9 @@ class LandedStreamJob:
         events = batch.select("feed_id", "path", "landed_at").collect()
         if not events:
             return
+        # Longer lists of paths would reach the Parquet scan only as their
+        # minimum and maximum; as a list they skip the row groups of other files.
+        spark.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", max(10, len(events)))
         if not commits.done("mappings", batch_id):
             known = {r["feed_id"] for r in commits.read("mappings", MAPPING_SCHEMA).select("feed_id").collect()}
             rows = self._new_mappings(spark, events, known)

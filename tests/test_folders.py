@@ -16,7 +16,9 @@ import pytest
 
 from rowpair.operators.schema import HeaderError
 from rowpair.plans import associate as job
+from rowpair.plans.runs import associate_feed_runs
 from rowpair.sinks.files import RESULT_FILE_NAME, write_sharded
+from rowpair.sources.files import HiddenFileError
 
 CASES = [
     # name, left files, right files, expected lines (None: the job fails)
@@ -204,3 +206,51 @@ def test_shards_of_another_count_are_refused_and_equal_lines_spread(spark, tmp_p
     with pytest.raises(FileExistsError):
         write_sharded(lines, str(tmp_path), 2)
     assert sorted(p.name for p in tmp_path.glob("*.csv")) == sorted(Path(p).name for p in written)
+
+
+@pytest.mark.parametrize("name", ["_a.csv", ".a.csv"])
+def test_csv_files_that_spark_would_skip_are_refused(spark, tmp_path, name):
+    lf = _stage(tmp_path / "type1", {"b.csv": "id,v\n1,a\n", name: "id,v\n1,b\n"})
+    rf = _stage(tmp_path / "type2", {"a.csv": "id,w\n1,x\n"})
+    with pytest.raises(HiddenFileError):
+        job.associate_folders(spark, lf, rf, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_moved_folders_draw_the_same_partners(spark, tmp_path):
+    left = {"a b.csv": "\ufeffv,id\n" + "".join(f"{i},1\n" for i in range(50)), "c.csv": "v,id\na,1\na,1\n"}
+    right = {"a.csv": "id,w\n" + "".join(f"1,{i}\n" for i in range(20))}
+    results = []
+    for place in ("here", "over there"):
+        lf, rf = _stage(tmp_path / place / "type1", left), _stage(tmp_path / place / "type2", right)
+        results.append(Counter(_read_lines(job.associate_folders(spark, lf, rf, str(tmp_path / place / "out"), seed=4))))
+    assert results[0] == results[1] and results[0].total() == 54
+
+
+def test_command_line_options_combine(spark, tmp_path):
+    from rowpair.__main__ import main
+
+    lf = _stage(tmp_path / "type1", {"a.csv": "id,v\n1,a\n2,b\n,c\n"})
+    rf = _stage(tmp_path / "type2", {"a.csv": "id,w\n1,x\n"})
+    out, errors = tmp_path / "out", tmp_path / "errors"
+    options = ["--shards", "3", "--keep-unmatched", "--errors-folder", str(errors)]
+    assert main(["--type1-folder", lf, "--type2-folder", rf, "--output-folder", str(out), *options]) == 0
+    shards = sorted(out.glob("*.csv"))
+    assert len(shards) == 3
+    assert Counter(line for s in shards for line in _read_lines(str(s))) == Counter(["id,v,id,w", "1,a,1,x", "2,b"])
+    assert [r["reason"] for r in spark.read.json(str(errors)).collect()] == ["blank_key"]
+
+
+def test_run_requests_keep_earlier_files_and_replace_them_in_order(spark, tmp_path):
+    lf = _stage(tmp_path / "type1", {"a.csv": "id,v\n1,a\n"})
+    more = _stage(tmp_path / "more", {"a.csv": "id,v\n1,a\n1,b\n"})
+    rf = _stage(tmp_path / "type2", {"a.csv": "id,w\n1,x\n"})
+    one, two, none = str(tmp_path / "one"), str(tmp_path / "two"), str(tmp_path / "none")
+    requests = [(1, lf, rf, one, 1), (2, lf, rf, two, 2), (3, more, rf, one, 3), (4, none, rf, two, 4), (5, None, rf, two, 5)]
+    log = spark.createDataFrame(
+        requests + requests[:1], "run_id long, type1_folder string, type2_folder string, output_folder string, requested_at long"
+    ).selectExpr("*", "1L AS draw_number")
+    report = {r["run_id"]: (r["status"], r["lines"]) for r in associate_feed_runs(spark, log).collect()}
+    assert report == {1: ("written", 2), 2: ("written", 2), 3: ("written", 3), 4: ("failed", None), 5: ("failed", None)}
+    assert len(_read_lines(f"{one}/{RESULT_FILE_NAME}")) == 3
+    assert len(_read_lines(f"{two}/{RESULT_FILE_NAME}")) == 2
