@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowpair.functions.draws import fresh_seed
 from rowpair.operators import joins, keys, sampling, schema
-from rowpair.plans import audits, reports
+from rowpair.plans import audits, quoted, reports
 from rowpair.plans.associate import pair_all_feeds, pair_typed
 from rowpair.sources.catalog import (
     FEED_FOLDER_TEMPLATE,
@@ -280,6 +280,11 @@ def hot_key_partner_spread(
     return audits.hot_key_partner_spread(_catalog(spark, tables_dir), fresh_seed() if seed is None else seed)
 
 
+def parse_quoted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quoted record under its file's own header: path, line_no, names, values."""
+    return quoted.parse_quoted_records(_catalog(spark, tables_dir))
+
+
 def check_run_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged run request checked before running: run_id, feed_id, outcome."""
     catalog = _catalog(spark, tables_dir)
