@@ -6,7 +6,9 @@ Every text becomes the set of its distinct word n-grams (shingles), each a
 1. The order of all shingles is cut into fragments, and each fragment learns
    in how many distinct sets its shingles occur. A set with too many shingles
    of its own cannot reach the threshold and drops out. For the others the
-   global order becomes: rare shingles first, in six frequency parts.
+   global order becomes: rare shingles first, in six frequency parts. Texts with
+   very many copies take part once, and shingles so common that they would
+   swell their fragment belong to the last part at once and are spread by set.
 2. Two similar sets share one of their first shingles in that order. The
    sizes of what remains of both sets in each part bound their overlap.
 3. Within the sets that share such a shingle, each is first compared with the
@@ -35,6 +37,8 @@ FRAGMENT_BYTES = 16 << 20  # bytes of text for each fragment of the shingle orde
 _PART_STARTS = [4, 8, 32, 128, 1024]
 _PARTS = [f"part{i}" for i in range(1, len(_PART_STARTS) + 2)]
 _HASH_BITS = 58
+MANY_COPIES = 1 << 12  # a text with more copies is thinned to one before its shingles are shuffled
+_MAX_CELLS = 1 << 18
 _PACKED = packed_schema("sets", "sizes", "runs", "items")
 
 
@@ -64,8 +68,42 @@ def with_shingle_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
     return with_text_columns(docs, text, "set_id long, n_shingles long", compute)
 
 
-def _to_fragments(texts: DataFrame, text: str, words: int, fragments: int) -> DataFrame:
-    """The shingles of all texts, packed by the fragment of the order they lie in."""
+def _thinned(texts: DataFrame, text: str) -> DataFrame:
+    """`texts`, with each text that has more than MANY_COPIES copies once.
+
+    There is at most one such text for every MANY_COPIES rows, so their hashes can be broadcast.
+    """
+    copied = texts.groupBy(F.xxhash64(text).alias("copied")).agg(F.count("*").alias("n")).where(F.col("n") > MANY_COPIES).select("copied")
+    marked = texts.join(F.broadcast(copied), F.xxhash64(text) == F.col("copied"), "left")
+    return marked.where("copied is null").select(text).union(marked.where("copied is not null").select(text).distinct())
+
+
+def _common_cells(texts: DataFrame, text: str, words: int, fragments: int) -> np.ndarray:
+    """Which cells of a hash table of shingles are crowded: they hold all very common shingles.
+
+    The table has at most _MAX_CELLS cells, whatever the number of texts.
+    """
+    cells = min(64 * fragments, _MAX_CELLS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells, np.int64)
+        for batch in slices(batches, text):
+            sets, _, _ = shingle_sets(batch.column(text), words)
+            total += np.bincount((np.concatenate(sets) % np.uint64(cells)).astype(np.int64), minlength=cells)
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], names=["cell", "n"])
+
+    counts = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    crowded = np.zeros(cells, bool)
+    crowded[counts["cell"][counts["n"] > 4 * counts["n"].sum() / cells]] = True
+    return crowded
+
+
+def _to_fragments(texts: DataFrame, text: str, words: int, fragments: int, common: np.ndarray) -> DataFrame:
+    """The shingles of all texts, packed by the fragment of the order they lie in.
+
+    Those in cells that `common` marks go to further fragments, chosen by their set.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
@@ -73,6 +111,10 @@ def _to_fragments(texts: DataFrame, text: str, words: int, fragments: int) -> Da
             hashes = np.concatenate(sets)
             fragment = (hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
             owner = np.repeat(np.arange(len(sets)), sizes)
+            spread = common[hashes % np.uint64(len(common))]
+            fragment[spread] = np.uint64(fragments) + ids[owner[spread]] % np.uint64(fragments)
+            order = np.argsort(owner * 2 + spread, kind="stable")
+            hashes, fragment = hashes[order], fragment[order]
             starts = run_starts(owner, fragment)
             columns = {"sets": ids[owner[starts]], "sizes": sizes[owner[starts]].astype(np.uint32)}
             yield from pack(fragment[starts], columns, np.diff(np.append(starts, len(hashes))), hashes).to_batches()
@@ -80,24 +122,27 @@ def _to_fragments(texts: DataFrame, text: str, words: int, fragments: int) -> Da
     return texts.mapInArrow(split, _PACKED)
 
 
-def _shared_in_fragment(buckets: int) -> Callable[[pa.Table], pa.Table]:
+def _shared_in_fragment(fragments: int) -> Callable[[pa.Table], pa.Table]:
     """Of one fragment's shingles, those in several distinct sets, as keys of the global order.
 
-    They are packed by bucket of their set.
+    Common shingles are all kept, since their other sets lie in other fragments.
+    The keys are packed by bucket of their set.
     """
 
     def share(rows: pa.Table) -> pa.Table:
         hashes, sets, sizes = unpack(rows, "items", np.uint64), unpack(rows, "sets", np.uint64), unpack(rows, "sizes", np.uint32)
         run = np.repeat(np.arange(len(sets), dtype=np.int32), unpack(rows, "runs", np.uint32))
+        common = rows.column("part")[0].as_py() >= fragments
         order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
+        if not common:
+            same = hashes[order][1:] == hashes[order][:-1]
+            order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
         order = order[np.lexsort((sets[run[order]], hashes[order]))]
         once = run_starts(hashes[order], sets[run[order]])  # equal texts have equal sets, which count once
         hashes, run = hashes[order][once], run[order][once]
         starts = run_starts(hashes)
         count = np.diff(np.append(starts, len(hashes)))
-        count = np.repeat(count, count)
+        count = np.full(len(hashes), _PART_STARTS[-1]) if common else np.repeat(count, count)
         hashes, run, count = hashes[count > 1], run[count > 1], count[count > 1]
         part = np.searchsorted(_PART_STARTS, count, "right") + 1
         keys = (part.astype(np.int64) << _HASH_BITS) | (hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
@@ -106,7 +151,7 @@ def _shared_in_fragment(buckets: int) -> Callable[[pa.Table], pa.Table]:
         starts = run_starts(sets[run])
         owner = run[starts]
         columns = {"sets": sets[owner], "sizes": sizes[owner]}
-        return pack(sets[owner] % np.uint64(buckets), columns, np.diff(np.append(starts, len(keys))), keys)
+        return pack(sets[owner] % np.uint64(fragments), columns, np.diff(np.append(starts, len(keys))), keys)
 
     return share
 
@@ -190,8 +235,9 @@ def similar_sets(docs: DataFrame, text: str = "text", words: int = 5, percent: i
     """(node, component) of the distinct shingle sets that have a similar one."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     fragments = 1 + size // FRAGMENT_BYTES
+    texts = _thinned(docs.select(text), text)
     sets = (
-        _to_fragments(docs.select(text), text, words, fragments)
+        _to_fragments(texts, text, words, fragments, _common_cells(texts, text, words, fragments))
         .groupBy("part").applyInArrow(_shared_in_fragment(fragments), _PACKED)
         .groupBy("part").applyInArrow(_whole_sets(percent), "set_id long, size int, keys array<long>")
     )

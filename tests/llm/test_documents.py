@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from rowpair.llm import near_duplicates
 from rowpair.llm.decontamination import infix_distance, with_leaks
 from rowpair.llm.language_id import identify_language, train_prototypes
 from rowpair.llm.language_model_scores import score_against_target
@@ -58,6 +59,18 @@ def test_near_copies_in_a_chain_are_one_group(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == smallest_linked(rows)
 
 
+def test_common_passages_and_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MANY_COPIES", 20)
+    monkeypatch.setattr(near_duplicates, "FRAGMENT_BYTES", 10_000)
+    rng = random.Random(2)
+    passage = sentence(rng, 30)
+    rows = [(i, f"{passage} {sentence(rng, 5 + i % 40)}") for i in range(200)]
+    rows += [(200 + i, f"{passage} {sentence(rng, 2)}") for i in range(50)]
+    rows += [(250 + i, rows[i % 2][1]) for i in range(100)]
+    found = near_duplicates.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == smallest_linked(rows)
+
+
 def test_packed_pieces_restore_every_token(docs, texts, no_docs):
     rows = pack_documents(docs, sequence_tokens=64).where("doc_id is not null").collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
