@@ -16,6 +16,7 @@ _BITS = 7  # cells along each of them: 2^7
 SEGMENTS = 20  # ranges that each curve is cut into
 REACH = 2  # neighbouring ranges searched on either side
 BLOCK = 8_192  # vectors compared at once
+FEW = 1_000  # of so many vectors of like length or fewer, each query sees all
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -66,9 +67,11 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str = "vec_i
     without an id, repeated ids count once, and all vectors need one length.
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id.
 
-    Every vector gets a place on CURVES Hilbert curves. Each curve is cut into
+    Vectors are grouped by length, each group reaching down to half its upper
+    limit, so that a few long vectors do not crowd the others together. In each group,
+    every vector gets a place on CURVES Hilbert curves. Each curve is cut into
     SEGMENTS equal ranges, and a query is compared with the vectors of its own
-    range and REACH ranges on either side. What the curves find is merged and
+    range and REACH ranges on either side. What the groups and curves find is merged and
     ranked by exact scores. With the default windows, recall is above 0.9 even
     for vectors without any structure. Equal vectors are searched for once.
     """
@@ -81,41 +84,55 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str = "vec_i
     few = checkpointed(few.select("vector_id", "vec_id", "copy", "embedding"))
     asked = rows.where("is_query").select("vector_id", F.col("vec_id").alias("query_id"))
     single = few.where("copy = 1")
-    longest = single.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)), F.max(F.size("embedding"))).first()
-    if longest[0] is None:
+    squared = F.greatest(F.lit(1e-300), F.least(F.lit(1e300), F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)))
+    longest = single.agg(F.max(squared)).first()[0]
+    if longest is None:
         return asked.select("query_id", F.lit(0).alias("rank"), F.col("query_id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
-    limit, width = float(longest[0]), int(longest[1])
-    scale = float(np.sqrt(limit / width))
+    # Counted from the longest vector, so that vectors of one length share a group despite rounding.
+    single = single.withColumn("squared", squared).withColumn("band", F.floor((F.log2(F.lit(longest)) - F.log2("squared")) / 2 + 1e-6).cast("int"))
+    limits = {row.band: row.limit for row in single.groupBy("band").agg(F.max("squared").alias("limit")).collect()}
 
-    # With one more component that makes all candidates equally long, the
+    # With one more component that makes all candidates of a group equally long, the
     # largest inner product is the smallest angle; queries have a zero there.
     def place(batches):
         for batch in batches:
             x = np.stack(batch["embedding"].to_numpy())
-            candidate = np.column_stack([x, np.sqrt(np.maximum(0, limit - (x * x).sum(1)))])
-            found = {f"c{i}": key.astype(float) for i, key in enumerate(_curve_keys(candidate, scale, seed).T)}
-            length = np.sqrt((x * x).sum(1, keepdims=True))
-            asking = np.column_stack([x * (np.sqrt(limit) / length), np.zeros(len(x))])
-            found |= {f"q{i}": key.astype(float) for i, key in enumerate(_curve_keys(asking, scale, seed).T)}
-            yield pd.DataFrame({"vector_id": batch["vector_id"], "embedding": batch["embedding"], **found})
-
-    keys = ", ".join(f"{side}{i} double" for side in "cq" for i in range(CURVES))
-    placed = checkpointed(single.select("vector_id", "embedding").mapInPandas(place, f"vector_id long, embedding array<double>, {keys}"))
-    bounds = placed.approxQuantile([f"c{i}" for i in range(CURVES)], [i / SEGMENTS for i in range(1, SEGMENTS)], 0.002)
-    segment = lambda side, i: sum((F.when(F.col(f"{side}{i}") > b, 1).otherwise(0) for b in bounds[i]), F.lit(0))
+            limit = batch["band"].map(limits).to_numpy()[:, None]
+            length = (x * x).sum(1, keepdims=True)
+            scale = np.sqrt(1 / x.shape[1])
+            candidate = np.column_stack([x / np.sqrt(limit), np.sqrt(np.maximum(0, 1 - length / limit))])
+            asking = np.column_stack([x / np.sqrt(length), np.zeros(len(x))])
+            found = {side: list(_curve_keys(rows, scale, seed).astype(float)) for side, rows in (("c", candidate), ("q", asking))}
+            yield pd.DataFrame({"vector_id": batch["vector_id"], "embedding": batch["embedding"], "band": batch["band"], **found})
+
+    placed = single.select("vector_id", "embedding", "band").mapInPandas(place, "vector_id long, embedding array<double>, band int, c array<double>, q array<double>")
+    placed = checkpointed(placed)
     queries = placed.join(asked.select("vector_id").distinct(), "vector_id", "left_semi")
-    blocks = 1 + placed.count() // (SEGMENTS * BLOCK)
-    query_blocks = 1 + queries.count() // (SEGMENTS * BLOCK)
-    spread = lambda n, salt: F.pmod(F.xxhash64("vector_id", F.lit(salt)), F.lit(n)).cast("int")
-    curves = lambda side: F.explode(F.array(*[F.struct(F.lit(i).alias("curve"), segment(side, i).alias("segment")) for i in range(CURVES)])).alias("at")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    candidates = placed.select("vector_id", "embedding", curves("c")).select("vector_id", "embedding", "at.*", spread(blocks, 1).alias("block"), every(query_blocks).alias("query_block"))
+    n_queries = queries.count()
+    shares = [i / SEGMENTS for i in range(1, SEGMENTS)]
+    cuts = F.array(*[F.percentile_approx(F.col("c")[i], shares, 500) for i in range(CURVES)])
+    small = F.col("n") <= FEW
+    # One row for each group: where its curves are cut, and into how many blocks its ranges are split.
+    bands = checkpointed(
+        placed.groupBy("band").agg(F.count("*").alias("n"), cuts.alias("cuts")).select(
+            "band", F.when(small, F.array(F.array().cast("array<double>"))).otherwise(F.col("cuts")).alias("cuts"),
+            (1 + F.floor(F.col("n") / (SEGMENTS * BLOCK))).cast("int").alias("blocks"),
+            F.when(small, 1 + n_queries // BLOCK).otherwise(1 + n_queries // (SEGMENTS * BLOCK)).alias("query_blocks"),
+        )
+    )
+    spread = lambda n, salt: F.pmod(F.xxhash64("vector_id", F.lit(salt)), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+    segment = lambda side: F.size(F.filter("at", lambda cut: cut < F.col(side)[F.col("curve")]))
+    candidates = (
+        placed.join(F.broadcast(bands), "band").select("*", F.posexplode("cuts").alias("curve", "at"))
+        .select("vector_id", "embedding", "band", "curve", segment("c").alias("segment"), spread("blocks", 1).alias("block"), every("query_blocks").alias("query_block"))
+    )
     asking = (
-        queries.select(F.col("vector_id").alias("query"), F.col("embedding").alias("asked"), spread(query_blocks, 2).alias("query_block"), curves("q"))
-        .select("query", "asked", "at.curve", F.explode(F.sequence(F.greatest(F.lit(0), F.col("at.segment") - REACH), F.least(F.lit(SEGMENTS - 1), F.col("at.segment") + REACH))).alias("segment"), "query_block")
-        .select("*", every(blocks).alias("block"))
+        queries.drop("band").crossJoin(F.broadcast(bands)).select("*", F.posexplode("cuts").alias("curve", "at")).withColumn("segment", segment("q"))
+        .select("*", F.explode(F.sequence(F.greatest(F.lit(0), F.col("segment") - REACH), F.least(F.size("at"), F.col("segment") + REACH))).alias("near"))
+        .select(F.col("vector_id").alias("query"), F.col("embedding").alias("asked"), "band", "curve", F.col("near").alias("segment"), every("blocks").alias("block"), spread("query_blocks", 2).alias("query_block"))
     )
-    group = ["curve", "segment", "block", "query_block"]
+    group = ["band", "curve", "segment", "block", "query_block"]
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):

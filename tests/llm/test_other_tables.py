@@ -54,6 +54,21 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
     assert nearest(table.where("vec_id < 3"), "asks").select("vec_id").distinct().count() == 2
 
 
+def test_one_long_vector_leaves_recall_high(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1] *= 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(table.selectExpr("*", "vec_id % 20 = 0 as asks"), "asks", k=10).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len({*np.argsort(-scores)[:10]} & {*own.vec_id})
+    assert len(found) == 2000 and hits >= 0.9 * len(found)
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = [("allow", "com/"), ("block", "a.com/en/"), ("allow", "www.a.com/en/"), ("block", "net/")]
     urls = {
