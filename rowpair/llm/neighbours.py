@@ -103,9 +103,9 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str = "vec_i
             candidate = np.column_stack([x / np.sqrt(limit), np.sqrt(np.maximum(0, 1 - length / limit))])
             asking = np.column_stack([x / np.sqrt(length), np.zeros(len(x))])
             found = {side: list(_curve_keys(rows, scale, seed).astype(float)) for side, rows in (("c", candidate), ("q", asking))}
-            yield pd.DataFrame({"vector_id": batch["vector_id"], "embedding": batch["embedding"], "band": batch["band"], **found})
+            yield pd.DataFrame({"vector_id": batch["vector_id"], "vec_id": batch["vec_id"], "embedding": batch["embedding"], "band": batch["band"], **found})
 
-    placed = single.select("vector_id", "embedding", "band").mapInPandas(place, "vector_id long, embedding array<double>, band int, c array<double>, q array<double>")
+    placed = single.select("vector_id", "vec_id", "embedding", "band").mapInPandas(place, "vector_id long, vec_id long, embedding array<double>, band int, c array<double>, q array<double>")
     placed = checkpointed(placed)
     queries = placed.join(asked.select("vector_id").distinct(), "vector_id", "left_semi")
     n_queries = queries.count()
@@ -125,7 +125,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str = "vec_i
     segment = lambda side: F.size(F.filter("at", lambda cut: cut < F.col(side)[F.col("curve")]))
     candidates = (
         placed.join(F.broadcast(bands), "band").select("*", F.posexplode("cuts").alias("curve", "at"))
-        .select("vector_id", "embedding", "band", "curve", segment("c").alias("segment"), spread("blocks", 1).alias("block"), every("query_blocks").alias("query_block"))
+        .select("vector_id", "vec_id", "embedding", "band", "curve", segment("c").alias("segment"), spread("blocks", 1).alias("block"), every("query_blocks").alias("query_block"))
     )
     asking = (
         queries.drop("band").crossJoin(F.broadcast(bands)).select("*", F.posexplode("cuts").alias("curve", "at")).withColumn("segment", segment("q"))
@@ -136,20 +136,26 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str = "vec_i
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
-            return pd.DataFrame({"query": [], "found": [], "score": []})
+            return pd.DataFrame({"query": [], "found": [], "first_id": [], "score": []})
         x, y = np.stack(left["asked"].to_numpy()), np.stack(right["embedding"].to_numpy())
+        found, first_id = right["vector_id"].to_numpy(), right["vec_id"].to_numpy()
         keep = min(k + 1, len(y))
+        rounding = 1e-12 * np.sqrt((x * x).sum(1) * (y * y).sum(1).max())
         out = []
         for start in range(0, len(x), 256):
             scores = x[start : start + 256] @ y.T
             best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-            query = np.repeat(np.arange(start, start + len(scores)), keep)
-            exact = (x[query] * y[best.ravel()]).sum(1)  # summed alike wherever a pair meets
-            out.append(pd.DataFrame({"query": left["query"].to_numpy()[query], "found": right["vector_id"].to_numpy()[best.ravel()], "score": exact}))
+            least = np.take_along_axis(scores, best, 1).min(1) - rounding[start : start + 256]
+            for i in np.flatnonzero((scores >= least[:, None]).sum(1) > keep):  # ties at the last place
+                tied = np.flatnonzero(scores[i] >= least[i])
+                best[i] = tied[np.lexsort((first_id[tied], -(x[start + i] * y[tied]).sum(1)))[:keep]]
+            query, best = np.repeat(np.arange(start, start + len(scores)), keep), best.ravel()
+            exact = (x[query] * y[best]).sum(1)  # summed alike wherever a pair meets
+            out.append(pd.DataFrame({"query": left["query"].to_numpy()[query], "found": found[best], "first_id": first_id[best], "score": exact}))
         return pd.concat(out)
 
-    pairs = asking.groupBy(*group).cogroup(candidates.groupBy(*group)).applyInPandas(compare, "query long, found long, score double")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "found")
+    pairs = asking.groupBy(*group).cogroup(candidates.groupBy(*group)).applyInPandas(compare, "query long, found long, first_id long, score double")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "first_id")  # a vector's smallest vec_id
     pairs = pairs.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     owners = few.select(F.col("vector_id").alias("found"), "vec_id")
     ranked = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

@@ -69,6 +69,17 @@ def test_one_long_vector_leaves_recall_high(spark):
     assert len(found) == 2000 and hits >= 0.9 * len(found)
 
 
+def test_ties_between_different_vectors_go_to_smaller_ids(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.permuted(np.repeat([[1.0] * 6 + [0.0] * 6], 600, 0), axis=1)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(table.selectExpr("*", "vec_id % 20 = 0 as asks"), "asks", k=10).toPandas()
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert own.sort_values("rank").vec_id.tolist() == np.lexsort((np.arange(600), -scores))[:10].tolist()
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = [("allow", "com/"), ("block", "a.com/en/"), ("allow", "www.a.com/en/"), ("block", "net/")]
     urls = {
