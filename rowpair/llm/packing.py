@@ -11,9 +11,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rowpair.llm.words import slices
 
@@ -29,6 +30,21 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def _encode(text: str, ranks: str, vocabulary: Broadcast[str]) -> np.ndarray:
+    """The text's tokens. tiktoken is fast, but refuses texts with about a million white-space characters in a row."""
+    try:
+        return _encoding(ranks).encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        return np.array(_tokenizer(vocabulary.value).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def balance(lengths: list[int], sequence_tokens: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that fill sequences completely.
 
@@ -82,7 +98,8 @@ def pack_documents(
     """Tokenise all documents and pack them into sequences of at most `sequence_tokens` tokens.
 
     `ranks_path` is a file of byte-pair ranks (default: byte_bpe_50k.tiktoken in
-    the folder that TOKENIZER_DIR names). Each document ends with `end_id`. A
+    the folder that TOKENIZER_DIR names). Beside it lies the same vocabulary for
+    tokenizers, with the ending .json. Each document ends with `end_id`. A
     null or empty text has only that token.
 
     Returns one row for each piece of a document: the id column, start (the document's
@@ -92,8 +109,9 @@ def pack_documents(
     of two. Repeated rows and rows without an id are packed like any other;
     other columns are ignored. Tasks pack their own rows, so nothing is shuffled.
     """
-    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks_path) as file, open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as same:
+        ranks, vocabulary = (docs.sparkSession.sparkContext.broadcast(f.read()) for f in (file, same))
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def packed(owners: list, tokens: list[np.ndarray], base: int) -> tuple[pa.RecordBatch, int]:
@@ -107,12 +125,11 @@ def pack_documents(
         return pa.RecordBatch.from_arrays(columns, names=names), base + max(sequence) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
         owners, tokens, held = [], [], 0
         next_id = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
             for owner, value in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                tokens.append(np.append(encoding.encode_to_numpy(value or "", disallowed_special=()), end_id).astype("<u4"))
+                tokens.append(np.append(_encode(value or "", ranks.value, vocabulary), end_id).astype("<u4"))
                 owners.append(owner)
                 held += len(tokens[-1])
             if held >= CHUNK_TOKENS:

@@ -95,6 +95,13 @@ def test_packed_pieces_restore_every_token(docs, texts, no_docs):
     assert pack_documents(no_docs).count() == 0
 
 
+def test_a_very_long_run_of_spaces_is_packed(spark):
+    text = "a" + " " * 1_200_000 + "b"
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("start").collect()
+    assert np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_toxic_words_are_learned_from_positives_alone(spark, docs, no_docs):
     rng = random.Random(2)
     rows = []
