@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,10 @@ from rowpair.llm.packed import run_starts, unpack
 from rowpair.llm.words import ALPHANUMERIC, slices, word_hashes
 
 FRAGMENT_BYTES = 16 << 20  # bytes of text for each fragment of the bigram counts
-VOCABULARY = 1 << 16  # both models share these word ids; 0 marks the ends of a text
+LEAST_VOCABULARY = 1 << 16  # a small corpus shows only some of its language's words
 SMOOTHING = 0.01  # added to the count of each bigram
 _SLICE_TEXTS = 1 << 15  # texts numbered together; the bit above marks the target's
+_LOW = np.uint64(0xFFFFFFFF)
 
 
 def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -24,8 +25,8 @@ def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id"
 
     The background model counts all of `docs`, the target model the rows where
     the boolean column `is_target` is true. Words (runs of letters and digits, A-Z
-    lower-cased) are hashed to VOCABULARY ids. A text's end is a token too, so
-    null and empty texts have one token.
+    lower-cased) are known by wide hashes, and smoothing uses the number of distinct
+    words in `docs`, or LEAST_VOCABULARY if they are fewer. A text's end is a token too, so null and empty texts have one token.
 
     Returns the id column, n_tokens, target_loss and background_loss (nats for
     each token) and score, their difference: the lower, the more the text is
@@ -35,11 +36,21 @@ def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id"
 
     The bigrams of all texts are packed by their first word into fragments. A
     fragment holds every bigram of its first words, so it knows their counts
-    in both models and returns each text's part of the two sums.
+    in both models and returns each text's part of the two sums. Within a fragment,
+    32 bits tell first words apart, and the words after each of them; the
+    fragments grow in number with the texts, so they stay apart in any corpus.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(is_target), F.lit(False)).alias("target"))
     fragments = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // FRAGMENT_BYTES
 
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            hashes, _ = word_hashes(batch.column("text"), ALPHANUMERIC)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashes).view(np.int64))], names=["word"])
+
+    distinct = rows.select("text").mapInArrow(words, "word long").distinct().count()
+    vocabulary = max(LEAST_VOCABULARY, distinct + 1)  # with the end of a text
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text"):
@@ -49,7 +60,7 @@ def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id"
 
     parts = (
         rows.mapInArrow(split, "part int, slice long, bigrams binary, texts binary, ids array<long>")
-        .groupBy("part").applyInArrow(_losses, "slice long, texts binary, tokens binary, target binary, background binary, ids array<long>")
+        .groupBy("part").applyInArrow(_losses(vocabulary), "slice long, texts binary, tokens binary, target binary, background binary, ids array<long>")
         .groupBy("slice").applyInArrow(_means, "doc_id long, tokens long, target_loss double, background_loss double")
     )
     return parts.select(
@@ -64,15 +75,17 @@ def _bigrams(batch: pa.RecordBatch, number: int, fragments: int) -> pa.RecordBat
     The first row also carries the ids of the slice's texts.
     """
     hashes, bounds = word_hashes(batch.column("text"), ALPHANUMERIC)
-    ids = hashes % np.uint64(VOCABULARY - 1) + np.uint64(1)
-    after = np.insert(ids, bounds[1:], 0)  # every text's words, then its end
-    before = np.insert(ids, bounds[:-1], 0)
-    target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.uint64) * np.uint64(_SLICE_TEXTS)
-    text = np.repeat(np.arange(batch.num_rows, dtype=np.uint64) + target, np.diff(bounds) + 1)
+    first = np.insert(hashes, bounds[:-1], 0)  # each text's start, then its words
+    ids = np.maximum(hashes & _LOW, np.uint64(1))  # 0 marks the ends of a text
+    after, before = np.insert(ids, bounds[1:], 0), np.insert(ids, bounds[:-1], 0)
+    target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.uint16) * np.uint16(_SLICE_TEXTS)
+    text = np.repeat(np.arange(batch.num_rows, dtype=np.uint16) + target, np.diff(bounds) + 1)
+    bigrams = before << np.uint64(32) | after
     # Sorted within each text, so that a fragment sees what a text repeats.
-    rows = np.sort(text << np.uint64(32) | before << np.uint64(16) | after)
-    bigrams, text = rows.astype(np.uint32), (rows >> np.uint64(32)).astype(np.uint16)
-    fragment = (bigrams >> np.uint32(16)).astype(np.int64) * fragments >> 16
+    order = np.argsort(bigrams)
+    order = order[np.argsort(text[order], kind="stable")]
+    bigrams, text = bigrams[order], text[order]
+    fragment = ((first[order] >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(fragment, kind="stable")
     present, cuts = np.unique(fragment[order], return_index=True)
     cut = lambda values: pa.array([part.tobytes() for part in np.split(values[order], cuts[1:])], pa.binary())
@@ -83,29 +96,33 @@ def _bigrams(batch: pa.RecordBatch, number: int, fragments: int) -> pa.RecordBat
     )
 
 
-def _losses(rows: pa.Table) -> pa.Table:
-    """What the bigrams of one fragment add to each text's losses under both models."""
-    bigrams, texts = unpack(rows, "bigrams", np.uint32), unpack(rows, "texts", np.uint16)
-    sizes = np.array([len(b) // 4 for b in rows.column("bigrams").to_pylist()])
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    kinds, where = np.unique(bigrams, return_inverse=True)
-    first, context = np.unique(kinds >> np.uint32(16), return_inverse=True)
-    own_count, own_total = _repeats(row, texts, bigrams), _repeats(row, texts, bigrams >> np.uint32(16))
-    starts = run_starts(row, texts)
-    sums = []
-    for weights in ((texts >= _SLICE_TEXTS).astype(np.int64), None):
-        count = np.bincount(where, weights, len(kinds))
-        total = np.bincount(context, count, len(first))[context]
-        own = 1 if weights is None else weights
-        loss = np.log(total[where] - own * own_total + SMOOTHING * VOCABULARY) - np.log(count[where] - own * own_count + SMOOTHING)
-        sums.append(np.add.reduceat(loss, starts).astype(np.float32))
-    cuts = np.searchsorted(row[starts], np.arange(1, len(sizes)))
-    cut = lambda values: pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary())
-    tokens = np.diff(np.append(starts, len(row))).astype(np.uint32)
-    return pa.table({
-        "slice": rows.column("slice"), "texts": cut(texts[starts] % _SLICE_TEXTS), "tokens": cut(tokens),
-        "target": cut(sums[0]), "background": cut(sums[1]), "ids": rows.column("ids"),
-    })
+def _losses(vocabulary: int) -> Callable[[pa.Table], pa.Table]:
+    """What the bigrams of one fragment add to each text's losses under both models, which know `vocabulary` words."""
+
+    def losses(rows: pa.Table) -> pa.Table:
+        bigrams, texts = unpack(rows, "bigrams", np.uint64), unpack(rows, "texts", np.uint16)
+        sizes = np.array([len(b) // 8 for b in rows.column("bigrams").to_pylist()])
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        kinds, where = np.unique(bigrams, return_inverse=True)
+        first, context = np.unique(kinds >> np.uint64(32), return_inverse=True)
+        own_count, own_total = _repeats(row, texts, bigrams), _repeats(row, texts, bigrams >> np.uint64(32))
+        starts = run_starts(row, texts)
+        sums = []
+        for weights in ((texts >= _SLICE_TEXTS).astype(np.int64), None):
+            count = np.bincount(where, weights, len(kinds))
+            total = np.bincount(context, count, len(first))[context]
+            own = 1 if weights is None else weights
+            loss = np.log(total[where] - own * own_total + SMOOTHING * vocabulary) - np.log(count[where] - own * own_count + SMOOTHING)
+            sums.append(np.add.reduceat(loss, starts).astype(np.float32))
+        cuts = np.searchsorted(row[starts], np.arange(1, len(sizes)))
+        cut = lambda values: pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary())
+        tokens = np.diff(np.append(starts, len(row))).astype(np.uint32)
+        return pa.table({
+            "slice": rows.column("slice"), "texts": cut(texts[starts] % _SLICE_TEXTS), "tokens": cut(tokens),
+            "target": cut(sums[0]), "background": cut(sums[1]), "ids": rows.column("ids"),
+        })
+
+    return losses
 
 
 def _repeats(*keys: np.ndarray) -> np.ndarray:

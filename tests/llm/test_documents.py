@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -167,6 +167,23 @@ def test_target_texts_score_lower(spark, docs, no_docs):
     assert score_against_target(no_docs.selectExpr("*", "true as good"), "good").count() == 0
 
 
+def test_scores_match_plain_counts_of_many_distinct_words(spark):
+    rng = random.Random(10)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" if rng.random() < 0.9 else "the" for _ in range(400)) for _ in range(400)]
+    good = [i % 4 == 0 for i in range(400)]
+    pairs = [list(zip(["", *t.split()], [*t.split(), ""])) for t in texts]
+    size = 1 + len({w for t in texts for w in t.split()})
+    counts = {kind: (Counter(p for own, g in zip(pairs, good) if g or not kind for p in own), Counter(p[0] for own, g in zip(pairs, good) if g or not kind for p in own)) for kind in (True, False)}
+
+    def loss(i, kind):
+        (both, first), own = counts[kind], good[i] or not kind
+        mine, starts = Counter(pairs[i]), Counter(p[0] for p in pairs[i])
+        return np.mean([np.log(first[p[0]] - own * starts[p[0]] + 0.01 * size) - np.log(both[p] - own * mine[p] + 0.01) for p in pairs[i]])
+
+    for r in score_against_target(spark.createDataFrame([*zip(range(400), texts, good)], "doc_id long, text string, good boolean"), "good").collect():
+        assert np.allclose([r.target_loss, r.background_loss], [loss(r.doc_id, True), loss(r.doc_id, False)], atol=1e-4)
+
+
 def test_licence_phrases_match_a_plain_search(spark, docs, no_docs):
     rng = random.Random(7)
     parts = ["MIT", "license", "apache", "general", "public", "the", "Licensed under CC BY-NC 4.0.", "under", "x", ",", "é"]
