@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowpair.llm.storage import checkpointed
 
 TRAINING_ROWS = 20_000  # labelled URLs to learn from
+BROADCAST_SUFFIXES = 100_000  # more suffixes than this are joined by a shuffle
 _FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "hyphens", "host_parts", "suffix_block_rate", "suffix_share"]
 
 
@@ -46,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
     decide that learned from up to TRAINING_ROWS URLs that rules have judged.
     They see lexical features only: lengths, depth, shares of digits, entropy,
     parameters, and how common and how often blocked the host's last two labels
-    are. If the rules have not judged URLs both ways, the verdict is `default`.
+    are among all URLs that rules have judged. If the rules have not judged URLs both ways, the verdict is `default`.
 
     A null URL, or one without `://`, has an empty host and path. Repeated rows
     are judged alike; other columns pass through unless they have the names of the new ones.
@@ -65,15 +66,17 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
 
     blocked = (F.col("ruled") == "block").cast("double")
     urls = _with_features(judged.select(url, "host", "path", "ruled").where(F.col(url).isNotNull()).distinct(), url)
-    sample = checkpointed(urls.where("ruled is not null").withColumn("label", blocked).orderBy(F.xxhash64(url), url).limit(TRAINING_ROWS).coalesce(4))
-    totals = sample.agg(F.count("*"), F.avg("label")).first()
-    if not totals[0] or totals[1] in (0.0, 1.0):
+    known = urls.where("ruled is not null").withColumn("label", blocked)
+    suffixes = checkpointed(known.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("n")))
+    found, total, bad = suffixes.agg(F.count("*"), F.sum("n"), F.sum("blocked")).first()
+    if not total or bad in (0, total):
         return judged.select(*[F.col(c) for c in given], "host", "path", "rule", F.coalesce("ruled", F.lit(default)).alias("verdict"))
-    # At most one row for each sampled URL, so this can be broadcast.
-    suffixes = sample.groupBy("suffix").agg(((F.sum("label") + totals[1]) / (F.count("*") + 1)).alias("suffix_block_rate"), (F.count("*") / totals[0]).alias("suffix_share"))
-    suffixes = checkpointed(suffixes)
+    sample = checkpointed(known.orderBy(F.xxhash64(url), url).limit(TRAINING_ROWS).coalesce(4))
+    rate = bad / total
+    suffixes = suffixes.select("suffix", ((F.col("blocked") + rate) / (F.col("n") + 1)).alias("suffix_block_rate"), (F.col("n") / total).alias("suffix_share"))
+    suffixes = F.broadcast(suffixes) if found <= BROADCAST_SUFFIXES else suffixes
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    complete = lambda rows: vectors.transform(rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_block_rate": totals[1], "suffix_share": 0.0}))
+    complete = lambda rows: vectors.transform(rows.join(suffixes, "suffix", "left").fillna({"suffix_block_rate": rate, "suffix_share": 0.0}))
     training = checkpointed(complete(sample).select("features", "label"))
     model = GBTClassifier(maxIter=15, maxDepth=4, seed=1, cacheNodeIds=False, checkpointInterval=-1).fit(training)
     rest = judged.withColumn("known", F.col("ruled").isNotNull())

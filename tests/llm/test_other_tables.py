@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
+from rowpair.llm import url_filter
 from rowpair.llm.chat import render_conversations
 from rowpair.llm.components import connected_components
 from rowpair.llm.neighbours import hilbert_keys, nearest
@@ -100,6 +102,17 @@ def test_url_rules_and_learned_verdicts(spark):
     assert {r.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
 
 
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_sites_outside_the_training_urls_keep_their_block_rate(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 60)
+    monkeypatch.setattr(url_filter, "BROADCAST_SUFFIXES", broadcast)
+    rules = [("block" if i % 2 else "allow", f"s{i}.com/en/") for i in range(100, 200)]
+    urls = [(f"http://s{i}.com/{part}/{n}",) for i in range(100, 200) for part in ("en", "fr") for n in range(100, 120)]
+    found = judge_urls(spark.createDataFrame(urls, "url string"), rules).where("rule is null").collect()
+    assert len(found) == 2000
+    assert all(r.verdict == ("block" if int(r.host[1:4]) % 2 else "allow") for r in found)
+
+
 def test_only_maximal_chats_are_rendered(spark):
     turns = [("user", "hi"), ("assistant", "a <|end|> \\ b"), ("user", None), ("assistant", "bye")]  # made up for the test
     rows = [(c, t, *turns[t]) for c, n in ((1, 4), (2, 2), (3, 4), (4, 1)) for t in range(n)]
