@@ -21,6 +21,10 @@ from rowpair.llm.queries import table
 from rowpair.llm.storage import checkpoint_folder
 from rowpair.llm.toxicity import score_toxicity, train
 
+# Texts in an unknown script or of random letters score up to 0.05, ordinary ones of this length above 0.1.
+LEAST_LIKENESS = 0.1
+JUDGED_LENGTH = 200
+
 
 def _with_document(docs: DataFrame) -> DataFrame:
     """Each row whole in the column `document`, so that no column of `docs` can clash with an operator's."""
@@ -28,9 +32,16 @@ def _with_document(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language."""
+    """Drop documents without a letter, and those that resemble no language of the labelled ones.
+
+    Texts of fewer than JUDGED_LENGTH characters are too short to resemble any language
+    reliably. They only need a letter, as do all texts if no document has a language.
+    """
     prototypes = train_prototypes(docs)
-    return identify_language(_with_document(docs), prototypes).where("lang_pred != 'und'").select("document.*")
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = (F.col("score") >= LEAST_LIKENESS) | (F.length("text") < JUDGED_LENGTH)
+    return identify_language(_with_document(docs), prototypes).where((F.col("lang_pred") != "und") & known).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

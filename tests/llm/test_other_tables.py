@@ -142,3 +142,12 @@ def test_pipeline_keeps_clean_documents_and_their_columns(spark, tmp_path):
         assert dropped == {"language": {902, 903}, "near duplicates": {900}, "benchmark leaks": {901}}.get(name, set()), name
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == {*range(300), None}
+
+
+def test_documents_in_no_learned_language_are_dropped(spark):
+    rng = random.Random(11)
+    rows = [(i, sentence(rng, 60), "xx") for i in range(50)] + [(90, "привет мир как дела " * 20, None), (91, "ba", None), (92, "?!", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda table: {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
+    assert kept(docs) == {*range(50), 91}
+    assert kept(docs.selectExpr("doc_id", "text", "cast(null as string) as lang")) == {*range(50), 90, 91}
