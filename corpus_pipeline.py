@@ -51,10 +51,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates.
+    """Keep one row of each group of near duplicates, with the smallest doc_id.
 
     A document is known by its id and text, so an id that several texts share is safe;
-    rows that repeat both are one document.
+    of rows that repeat both, one stays, also if they are null.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct("*").alias("document"))
     groups = link_near_duplicates(keyed, keep=["text_key"])
@@ -62,10 +62,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
         groups.where("group_id is not null").groupBy("group_id")
         .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("n")).where("n > 1")
         .join(groups, "group_id").where("not (first.doc_id <=> doc_id and first.text_key <=> text_key)")
-        .select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key")).distinct()
+        .select("doc_id", "text_key", F.lit(None).cast(keyed.schema["document"].dataType).alias("document"), F.lit(True).alias("dropped"))
     )
-    same = F.col("document.doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("text_key") == F.col("dropped_key"))
-    return keyed.drop("doc_id", "text").join(dropped, same, "left_anti").select("document.*")
+    # One aggregation drops these and merges repeated rows, so the documents are shuffled once.
+    rows = keyed.select("doc_id", "text_key", "document", F.lit(False).alias("dropped")).union(dropped)
+    kept = rows.groupBy("doc_id", "text_key").agg(F.first("document", ignorenulls=True).alias("document"), F.max("dropped").alias("dropped"))
+    return kept.where("not dropped").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

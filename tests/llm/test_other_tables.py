@@ -151,3 +151,12 @@ def test_documents_in_no_learned_language_are_dropped(spark):
     kept = lambda table: {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
     assert kept(docs) == {*range(50), 91}
     assert kept(docs.selectExpr("doc_id", "text", "cast(null as string) as lang")) == {*range(50), 90, 91}
+
+
+def test_one_row_of_each_repeated_document_stays(spark):
+    rng = random.Random(12)
+    first, second = sentence(rng, 60), sentence(rng, 60)
+    rows = [(1, first), (1, first), (2, first), (None, second), (None, second), (None, second), (3, None), (3, None), (1, sentence(rng, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 4 and {*kept} == {rows[0], rows[3], rows[6], rows[8]}
