@@ -7,6 +7,7 @@ from rowpair.operators.joins import (
     concat_rows,
     drop_matched,
     expand_copies,
+    join_unique,
     keep_matched,
     random_match_join,
     rank_right,
@@ -37,6 +38,7 @@ __all__ = [
     "extract_key",
     "filter_valid_keys",
     "folder_headers",
+    "join_unique",
     "join_key_of",
     "keep_matched",
     "random_match_join",

@@ -26,9 +26,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from rowpair.functions.draws import draw_index
 from rowpair.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, checkpoint_dir
@@ -75,14 +78,67 @@ def distinct_keys(df: DataFrame, on: str | Sequence[str] = "key") -> DataFrame:
     return df.select(*_names(on)).distinct()
 
 
-def keep_matched(left: DataFrame, right: DataFrame, on: str | Sequence[str] = "key") -> DataFrame:
-    """Left rows whose key occurs on the right; right copies never multiply them."""
-    return left.join(distinct_keys(right, on), _names(on), "left_semi")
+def keep_matched(left: DataFrame, right: DataFrame, on: str | Sequence[str] = "key", **limits: int) -> DataFrame:
+    """Left rows whose key occurs on the right; right copies never multiply them.
+
+    Hot left keys are spread over all tasks; `limits` go to join_unique.
+    """
+    return join_unique(left, distinct_keys(right, on), on, "left_semi", **limits)
+
+
+def drop_matched(left: DataFrame, right: DataFrame, on: str | Sequence[str] = "key", **limits: int) -> DataFrame:
+    """Left rows whose key occurs nowhere on the right, null keys included.
+
+    Hot left keys are spread over all tasks; `limits` go to join_unique.
+    """
+    return join_unique(left, distinct_keys(right, on), on, "left_anti", **limits)
 
 
-def drop_matched(left: DataFrame, right: DataFrame, on: str | Sequence[str] = "key") -> DataFrame:
-    """Left rows whose key occurs nowhere on the right."""
-    return left.join(distinct_keys(right, on), _names(on), "left_anti")
+def hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The keys, null included, with more rows than a shuffle partition's fair share; None if there are none.
+
+    At most `spark.sql.shuffle.partitions` keys can be that hot, so they fit
+    the driver. Their columns are renamed to `__rp_hot_<name>`.
+    """
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n, seen = f"{_P}n", Observation()
+    counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias(n)).observe(seen, F.sum(n).alias("rows"))
+    largest = counts.orderBy(F.col(n).desc()).limit(most).collect()
+    hot = [row[:-1] for row in largest if row[n] * most > seen.get["rows"]]
+    if not hot:
+        return None
+    fields = [StructField(f"{_P}hot_{k}", df.schema[k].dataType) for k in on]
+    return df.sparkSession.createDataFrame(hot, StructType(fields))
+
+
+def join_unique(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str] = "key",
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join with a right side that has each key once, however many left rows share a key.
+
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. A right side of at
+    most `max_broadcast_rows` rows is broadcast, so the left rows stay where
+    they are. Beyond that both sides are shuffled, except for the left rows
+    of hot keys: these look up their few keys in a broadcast table, since a
+    shuffle would send all rows of such a key to one task.
+    """
+    on = _names(on)
+    if checkpoint_dir(right):
+        right = right.checkpoint(eager=True)
+    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return left.join(F.broadcast(right), on, how)
+    hot = hot_keys(left, on)
+    if hot is None:
+        return left.join(right, on, how)
+    is_hot = reduce(and_, [F.col(k).eqNullSafe(F.col(f"{_P}hot_{k}")) for k in on])
+    spread = left.join(F.broadcast(hot), is_hot, "left_semi")
+    few = right.join(F.broadcast(hot), is_hot, "left_semi")
+    rest = left.join(F.broadcast(hot), is_hot, "left_anti")
+    return rest.join(right, on, how).unionByName(spread.join(F.broadcast(few), on, how))
 
 
 def expand_counts(df: DataFrame, count_col: str, chunk: int = DEFAULT_COPY_CHUNK) -> tuple[DataFrame, str]:
