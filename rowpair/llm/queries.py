@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowpair.llm.chat import render_conversations
 from rowpair.llm.decontamination import with_leaks
+from rowpair.llm.fingerprints import link_fingerprints
 from rowpair.llm.language_id import identify_language, train_prototypes
 from rowpair.llm.language_model_scores import score_against_target
 from rowpair.llm.licences import scan_licences
@@ -94,3 +95,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rendered_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The maximal conversations, rendered for training."""
     return render_conversations(table(spark, tables_dir, "conversations"))
+
+
+def documents_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its SimHash and the smallest doc_id of its group of close fingerprints."""
+    return link_fingerprints(table(spark, tables_dir, "documents"))
