@@ -16,6 +16,7 @@ from rowpair.llm.neighbours import nearest
 from rowpair.llm.packing import pack_documents
 from rowpair.llm.toxicity import score_toxicity, train
 from rowpair.llm.url_filter import judge_urls
+from rowpair.llm.whitening import whiten
 
 # Known sites: which parts of them are wanted. The longest rule that fits decides.
 SITE_RULES = [
@@ -100,3 +101,9 @@ def rendered_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash and the smallest doc_id of its group of close fingerprints."""
     return link_fingerprints(table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading components of every embedding, whitened. A deviation beyond 64 bits is null."""
+    found = whiten(table(spark, tables_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
