@@ -14,6 +14,7 @@ from rowpair.llm.licences import scan_licences
 from rowpair.llm.near_duplicates import link_near_duplicates
 from rowpair.llm.neighbours import nearest
 from rowpair.llm.packing import pack_documents
+from rowpair.llm.phrases import mine_phrases
 from rowpair.llm.toxicity import score_toxicity, train
 from rowpair.llm.url_filter import judge_urls
 from rowpair.llm.whitening import whiten
@@ -107,3 +108,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight leading components of every embedding, whitened. A deviation beyond 64 bits is null."""
     found = whiten(table(spark, tables_dir, "embeddings"), components=8)
     return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(table(spark, tables_dir, "documents"))
