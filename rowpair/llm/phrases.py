@@ -33,9 +33,9 @@ _CUT = re.compile(rb"[ \xff]")
 _BLOCK = 1 << 22  # bytes of text split at once
 _COUNTED_WORDS = 1 << 19  # distinct words a task holds before it hands their counts on
 _SENT_WORDS = 1 << 20  # words whose numbers tasks hold at once
-_STEP = 1 << 19  # words whose phrases are counted at once
-_HELD_PHRASES = 1 << 21  # distinct phrases a task holds before it hands its filter on
-_PIECE_PHRASES = 1 << 22  # phrases, repeats included, that one piece of the merged filter may get
+_STEP = 1 << 17  # words whose phrases are counted at once
+_HELD_PHRASES = 1 << 20  # distinct phrases a task holds before it hands its filter on
+_PIECE_PHRASES = 1 << 20  # phrases, repeats included, that one piece of the merged filter may get
 _RANK_BUCKETS = 64
 
 
@@ -101,8 +101,8 @@ def _with_ids(known: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return encode
 
 
-def encoded(texts: DataFrame, words: DataFrame, count: int) -> DataFrame:
-    """Each text's word numbers as bytes in the column ids.
+def encoded(texts: DataFrame, words: DataFrame, count: int) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]]:
+    """The texts, and what adds their word numbers as bytes in the column ids to batches of them.
 
     Tasks hold a bounded part of the dictionary. A larger one takes more passes over the texts.
     """
@@ -111,10 +111,11 @@ def encoded(texts: DataFrame, words: DataFrame, count: int) -> DataFrame:
         part = defaultdict(dict)
         for row in words.where(F.col("id").between(first, first + _SENT_WORDS - 1)).toLocalIterator():
             part[row.lang][bytes(row.word)] = row.id
-        coded = coded.mapInArrow(_with_ids(texts.sparkSession.sparkContext.broadcast(dict(part))), "lang string, text string, ids binary")
-        if first + _SENT_WORDS <= count:
-            coded = checkpointed(coded)
-    return coded.where("ids is not null").select("ids")
+        encode = _with_ids(texts.sparkSession.sparkContext.broadcast(dict(part)))
+        if first + _SENT_WORDS > count:
+            return coded, encode
+        coded = checkpointed(coded.mapInArrow(encode, "lang string, text string, ids binary"))
+    return coded.limit(0), iter
 
 
 def phrase_runs(ids: np.ndarray, longest: int = LENGTH) -> Iterator[np.ndarray]:
@@ -131,8 +132,8 @@ def phrase_runs(ids: np.ndarray, longest: int = LENGTH) -> Iterator[np.ndarray]:
         yield np.concatenate(out)
 
 
-def count_phrases(coded: DataFrame, bits: int, split_bits: int, least: int) -> DataFrame:
-    """(ids, a) of all phrases of word numbers that occur at least `least` times."""
+def count_phrases(texts: DataFrame, encode: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], bits: int, split_bits: int, least: int) -> DataFrame:
+    """(ids, a) of all phrases of word numbers that occur at least `least` times; `encode` adds the numbers to the texts."""
     kinds = [pa.int32(), *[pa.binary()] * 4]
     names = ["piece", "sizes", "remainders", "repeated", "counts"]
 
@@ -142,7 +143,7 @@ def count_phrases(coded: DataFrame, bits: int, split_bits: int, least: int) -> D
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
+        for batch in encode(batches):
             ids = np.frombuffer(bytes(4).join(batch.column("ids").to_pylist()), "<u4")
             for runs in phrase_runs(ids):
                 held.append(Filter.of(bits, runs))
@@ -160,7 +161,7 @@ def count_phrases(coded: DataFrame, bits: int, split_bits: int, least: int) -> D
         ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), pa.array(runs[runs > 0]))
         return pa.table({"ids": ids, "a": total.counts[frequent]})
 
-    pieces = coded.mapInArrow(count, "piece int, sizes binary, remainders binary, repeated binary, counts binary")
+    pieces = texts.mapInArrow(count, "piece int, sizes binary, remainders binary, repeated binary, counts binary")
     return pieces.groupBy("piece").applyInArrow(merge, "ids array<long>, a long")
 
 
@@ -218,7 +219,7 @@ def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     bits = max(QUOTIENT_BITS // 2, count.bit_length())
     pieces = (LENGTH - 1) * (totals.agg(F.sum("n")).first()[0] or 0) // _PIECE_PHRASES
 
-    phrases = checkpointed(count_phrases(encoded(texts, words, count), bits, min(QUOTIENT_BITS, pieces.bit_length()), least))
+    phrases = checkpointed(count_phrases(*encoded(texts, words, count), bits, min(QUOTIENT_BITS, pieces.bit_length()), least))
     frequent = phrases.union(words.select(F.array("id"), "n"))
     found = _with_words(_with_scores(_without_parts(phrases, percent), frequent), words)
 
