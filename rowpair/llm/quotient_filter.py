@@ -40,6 +40,18 @@ def restore(high: np.ndarray, low: np.ndarray, bits: int) -> np.ndarray:
     return np.stack([high >> np.uint64(bits), high & one, low >> np.uint64(bits), low & one], axis=1)
 
 
+def _sorted_order(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The order by `high`, then `low`. Few different runs share a high half, so only theirs are sorted twice."""
+    order = np.argsort(high)
+    high, low = high[order], low[order]
+    wrong = np.flatnonzero((high[1:] == high[:-1]) & (low[1:] < low[:-1]))
+    if len(wrong):
+        shared = np.isin(high, high[wrong])
+        again = order[shared]
+        order[shared] = again[np.lexsort((low[shared], high[shared]))]
+    return order
+
+
 def _to_bytes(values: np.ndarray, width: int) -> bytes:
     return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
@@ -69,7 +81,7 @@ class Filter:
         return cls(filters[0].bits, *(np.concatenate([getattr(f, c) for f in filters]) for c in ("high", "low", "counts")))._summed()
 
     def _summed(self) -> Filter:
-        order = np.lexsort((self.low, self.high))
+        order = _sorted_order(self.high, self.low)
         high, low = self.high[order], self.low[order]
         starts = run_starts(high, low)
         counts = np.add.reduceat(self.counts[order], starts) if len(starts) else self.counts
