@@ -31,7 +31,7 @@ from rowpair.operators.joins import join_unique
 SEED = 42  # of the shingle hashes
 _BLOCK = 1 << 20  # bytes of text split into words at once
 _GAP = re.compile(rb"[\x20\x09-\x0D]")
-_MOST_BLOCKS = 8
+_LEAST_SHARED, _MOST_BLOCKS = 2, 8  # one shared block has too few bits to tell fingerprints apart
 _MEETINGS = 64  # comparisons for each fingerprint that are worth avoiding with more blocks
 
 
@@ -91,7 +91,7 @@ def similar_prints(prints: DataFrame, differ: int = 4) -> DataFrame:
     `prints` has the columns print, each once, and copies, the number of its documents.
     """
     count = prints.count()
-    for blocks in range(differ + 1, max(differ + 1, _MOST_BLOCKS) + 1):
+    for blocks in range(differ + _LEAST_SHARED, max(differ + _LEAST_SHARED, _MOST_BLOCKS) + 1):
         places = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("print").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(block_masks(blocks, differ))])
         entries = prints.select("print", "copies", F.inline(places))
         crowds = entries.groupBy("choice", "bits").agg(F.max(F.struct("copies", "print"))["print"].alias("leader"), F.count("*").alias("n")).where("n > 1")
