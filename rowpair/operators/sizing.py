@@ -32,6 +32,11 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     return df.sparkSession.sparkContext.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` computed once for several uses: written to the checkpoint folder, if the session names one."""
+    return df.checkpoint(eager=True) if checkpoint_dir(df) else df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast only after checking that it has at most `max_rows` rows.
 

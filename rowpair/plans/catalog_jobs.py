@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowpair.functions.draws import fresh_seed
 from rowpair.operators import joins, keys, sampling, schema
-from rowpair.plans import audits, quoted, reports
+from rowpair.plans import audits, quoted, reports, typed
 from rowpair.plans.associate import pair_all_feeds, pair_typed
 from rowpair.sources.catalog import (
     FEED_FOLDER_TEMPLATE,
@@ -285,6 +285,18 @@ def parse_quoted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quoted.parse_quoted_records(_catalog(spark, tables_dir))
 
 
+def next_shift_per_parcel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each parcel can leave: feed_id, parcel_id, starts_at, slot_id."""
+    catalog = _catalog(spark, tables_dir)
+    return typed.next_shifts(typed.current(catalog, TYPE1, typed.PARCELS), typed.current(catalog, TYPE2, typed.SLOTS))
+
+
+def plan_courier_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The slot that carries each parcel, within its capacity: feed_id, parcel_id, slot_id."""
+    catalog = _catalog(spark, tables_dir)
+    return typed.courier_loads(typed.current(catalog, TYPE1, typed.PARCELS), typed.current(catalog, TYPE2, typed.SLOTS))
+
+
 def check_run_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged run request checked before running: run_id, feed_id, outcome."""
     catalog = _catalog(spark, tables_dir)
