@@ -13,12 +13,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowpair.operators.schema import HeaderError
 from rowpair.plans import associate as job
 from rowpair.plans.runs import associate_feed_runs
 from rowpair.sinks.files import RESULT_FILE_NAME, write_sharded
-from rowpair.sources.files import HiddenFileError
+from rowpair.sources import files as file_source
 
 CASES = [
     # name, left files, right files, expected lines (None: the job fails)
@@ -199,22 +200,30 @@ def test_folder_header_and_key_discovery(spark, tmp_path):
         job.discover_folder_header(spark, str(tmp_path / "missing"))
 
 
-def test_shards_of_another_count_are_refused_and_equal_lines_spread(spark, tmp_path):
+def test_shards_of_another_count_are_emptied_and_equal_lines_spread(spark, tmp_path):
     lines = spark.range(400).selectExpr("'same' as line")
+    (tmp_path / "associatedResult-notes.csv").write_text("kept\n")
     written = write_sharded(lines, str(tmp_path), 4)
     assert all(Path(p.removeprefix("file:")).read_text().count("same") > 50 for p in written)
-    with pytest.raises(FileExistsError):
-        write_sharded(lines, str(tmp_path), 2)
-    assert sorted(p.name for p in tmp_path.glob("*.csv")) == sorted(Path(p).name for p in written)
-
-
-@pytest.mark.parametrize("name", ["_a.csv", ".a.csv"])
-def test_csv_files_that_spark_would_skip_are_refused(spark, tmp_path, name):
-    lf = _stage(tmp_path / "type1", {"b.csv": "id,v\n1,a\n", name: "id,v\n1,b\n"})
-    rf = _stage(tmp_path / "type2", {"a.csv": "id,w\n1,x\n"})
-    with pytest.raises(HiddenFileError):
-        job.associate_folders(spark, lf, rf, str(tmp_path / "out"))
-    assert not (tmp_path / "out").exists()
+    again = write_sharded(lines.select(F.lit("new").alias("line")), str(tmp_path), 2)
+    texts = {str(p): p.read_text() for p in tmp_path.glob("*.csv")}
+    assert "".join(texts.pop(p) for p in again) == "new\n" * 400
+    assert sorted(texts.values()) == ["", "", "", "", "kept\n"]
+
+
+@pytest.mark.parametrize("size", [1, 5, 1 << 26])
+def test_csv_files_that_spark_would_skip_are_read(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(file_source, "_RANGE", size)
+    left = {"b.csv": "v,id\na,1\n", "_a b.csv": "\ufeffid,v\n1,é\r\n\n1,b", ".a.csv": "\ufeffid,v\nx,1\nx,1\n", "_c.csv": ""}
+    lf, rf = _stage(tmp_path / "type1", left), _stage(tmp_path / "type2", {"_a.csv": "w,\ufeffid\nx,v\ny,1\n"})
+    assert file_source.header_line(spark, lf)[1] == "\ufeffid,v"
+    found = [(os.path.basename(r.path), r.line, r.occ) for r in file_source.read_folder_lines(spark, lf).collect()]
+    assert sorted(found) == sorted([
+        ("b.csv", "v,id", 0), ("b.csv", "a,1", 0), ("_a%20b.csv", "\ufeffid,v", 0), ("_a%20b.csv", "1,é", 0), ("_a%20b.csv", "", 0),
+        ("_a%20b.csv", "1,b", 0), (".a.csv", "\ufeffid,v", 0), (".a.csv", "x,1", 0), (".a.csv", "x,1", 1),
+    ])
+    paired = ["\ufeffid,v,w,\ufeffid"] * 2 + ["v,id,x,v", "1,é,y,1", "1,b,y,1"]
+    assert Counter(_read_lines(job.associate_folders(spark, lf, rf, str(tmp_path / "out")))) == Counter(paired)
 
 
 def test_moved_folders_draw_the_same_partners(spark, tmp_path):
