@@ -31,6 +31,7 @@ from rowpair.llm.components import connected_components
 from rowpair.llm.packed import pack, packed_schema, run_starts, unpack
 from rowpair.llm.storage import checkpointed
 from rowpair.llm.words import gram_hashes, mix, slices, with_text_columns, word_hashes
+from rowpair.operators.joins import join_unique
 
 FRAGMENT_BYTES = 16 << 20  # bytes of text for each fragment of the shingle order
 # Frequency parts: 2-3 sets, 4-7, 8-31, 32-127, 128-1023, more.
@@ -288,4 +289,4 @@ def link_near_duplicates(
     )
     smallest = sets.where("group_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("group_id").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
-    return sets.join(smallest, "group_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), "group_id", *keep)
+    return join_unique(sets, smallest, "group_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), "group_id", *keep)
