@@ -14,7 +14,7 @@ from rowpair.llm.packed import run_starts, unpack
 from rowpair.llm.words import ALPHANUMERIC, slices, word_hashes
 
 FRAGMENT_BYTES = 16 << 20  # bytes of text for each fragment of the bigram counts
-LEAST_VOCABULARY = 1 << 16  # a small corpus shows only some of its language's words
+UNSEEN_WORDS = 1 << 16  # words of the language that a corpus is taken not to show
 SMOOTHING = 0.01  # added to the count of each bigram
 _SLICE_TEXTS = 1 << 15  # texts numbered together; the bit above marks the target's
 _LOW = np.uint64(0xFFFFFFFF)
@@ -26,7 +26,7 @@ def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id"
     The background model counts all of `docs`, the target model the rows where
     the boolean column `is_target` is true. Words (runs of letters and digits, A-Z
     lower-cased) are known by wide hashes, and smoothing uses the number of distinct
-    words in `docs`, or LEAST_VOCABULARY if they are fewer. A text's end is a token too, so null and empty texts have one token.
+    words in `docs` and UNSEEN_WORDS more. A text's end is a token too, so null and empty texts have one token.
 
     Returns the id column, n_tokens, target_loss and background_loss (nats for
     each token) and score, their difference: the lower, the more the text is
@@ -49,7 +49,7 @@ def score_against_target(docs: DataFrame, is_target: str, doc_id: str = "doc_id"
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashes).view(np.int64))], names=["word"])
 
     distinct = rows.select("text").mapInArrow(words, "word long").distinct().count()
-    vocabulary = max(LEAST_VOCABULARY, distinct + 1)  # with the end of a text
+    vocabulary = distinct + UNSEEN_WORDS + 1  # with the end of a text
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowpair.llm.words import ALPHANUMERIC, with_text_columns, word_hashes
 
 MAX_POSITIVE = 2_000  # confirmed examples to learn from
-MAX_UNLABELLED = 4_000  # other texts to learn from
+MAX_UNLABELLED = 6_000  # other texts to learn from
 _STEMS = (None, 4, 6)  # features: whole words, and words that begin with the same bytes
 _MIN_SHARE = 0.02  # share of the confirmed examples that must have a feature,
 _MIN_TEXTS = 5  # and their number
@@ -123,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """Train on up to MAX_POSITIVE texts with `label` 1 and MAX_UNLABELLED of the other `docs`.
 
     `labels` holds doc_id and `label`; only confirmed positives are used. The
-    texts are chosen by a hash of their id, so a rerun learns from the same ones.
+    texts are chosen by a hash of their id, so a rerun learns from the same ones. An
+    id with several texts gives the first of them in order.
     """
     labels = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label")).where("doc_id is not null")
     confirmed = labels.where("label = 1").select("doc_id").distinct()
@@ -133,8 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     positive = ids.join(confirmed, "doc_id", "left_semi").distinct().orderBy(order, "doc_id").limit(MAX_POSITIVE)
     unlabelled = ids.join(confirmed, "doc_id", "left_anti").distinct().orderBy(order, "doc_id").limit(MAX_UNLABELLED)
     chosen = positive.withColumn("confirmed", F.lit(True)).union(unlabelled.withColumn("confirmed", F.lit(False)))
-    # At most MAX_POSITIVE + MAX_UNLABELLED ids, so the texts need no shuffle.
-    texts = rows.join(F.broadcast(chosen), "doc_id").select("confirmed", "text")
+    # At most MAX_POSITIVE + MAX_UNLABELLED ids, each with one text, however many rows it has.
+    texts = rows.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "confirmed").agg(F.min("text").alias("text")).select("confirmed", "text")
 
     def packed(array: pa.Array) -> list:
         owner, feature, rate = feature_rates(array)

@@ -14,10 +14,11 @@ from tokenizers import Tokenizer
 from rowpair.llm import near_duplicates
 from rowpair.llm.decontamination import infix_distance, with_leaks
 from rowpair.llm.language_id import identify_language, train_prototypes
-from rowpair.llm.language_model_scores import score_against_target
+from rowpair.llm.language_model_scores import UNSEEN_WORDS, score_against_target
 from rowpair.llm.licences import PHRASES, scan_licences
 from rowpair.llm.near_duplicates import link_near_duplicates
 from rowpair.llm.packing import pack_documents
+from rowpair.llm import toxicity
 from rowpair.llm.toxicity import score_toxicity, train
 from tests.llm.conftest import sentence
 
@@ -120,6 +121,14 @@ def test_toxic_words_are_learned_from_positives_alone(spark, docs, no_docs):
     assert score_toxicity(docs, untrained).where("predicted = 1").count() == 0
 
 
+def test_an_id_on_many_rows_is_one_example(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id % 3 as doc_id", "concat('text ', id) as text")
+    seen = []
+    monkeypatch.setattr(toxicity, "fit_positive_unlabelled", lambda owner, feature, rate, positive: seen.append(sorted(positive.tolist())))
+    train(rows, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"))
+    assert seen == [[False, False, True]]
+
+
 def edit_table(pattern: list[int], words: list[int]) -> int:
     row = [0] * (len(words) + 1)
     for i, p in enumerate(pattern, 1):
@@ -172,7 +181,7 @@ def test_scores_match_plain_counts_of_many_distinct_words(spark):
     texts = [" ".join(f"w{rng.randrange(10**6)}" if rng.random() < 0.9 else "the" for _ in range(400)) for _ in range(400)]
     good = [i % 4 == 0 for i in range(400)]
     pairs = [list(zip(["", *t.split()], [*t.split(), ""])) for t in texts]
-    size = 1 + len({w for t in texts for w in t.split()})
+    size = 1 + UNSEEN_WORDS + len({w for t in texts for w in t.split()})
     counts = {kind: (Counter(p for own, g in zip(pairs, good) if g or not kind for p in own), Counter(p[0] for own, g in zip(pairs, good) if g or not kind for p in own)) for kind in (True, False)}
 
     def loss(i, kind):
