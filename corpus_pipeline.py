@@ -20,10 +20,12 @@ from rowpair.llm.packing import pack_documents
 from rowpair.llm.queries import table
 from rowpair.llm.storage import checkpoint_folder
 from rowpair.llm.toxicity import score_toxicity, train
+from rowpair.operators.joins import join_unique
 
-# Texts in an unknown script or of random letters score up to 0.05, ordinary ones of this length above 0.1.
+# The score that a long text needs. Texts of random letters score about 0.05 at any length, ordinary ones
+# from 0.1 (a few letters) to 0.7 (a page), so a text of HALF_LENGTH characters needs half of it.
 LEAST_LIKENESS = 0.1
-JUDGED_LENGTH = 200
+HALF_LENGTH = 200
 
 
 def _with_document(docs: DataFrame) -> DataFrame:
@@ -34,13 +36,13 @@ def _with_document(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that resemble no language of the labelled ones.
 
-    Texts of fewer than JUDGED_LENGTH characters are too short to resemble any language
-    reliably. They only need a letter, as do all texts if no document has a language.
+    The shorter a text, the less it can resemble any language, so the likeness it needs rises
+    with its length. All texts with a letter stay if no document has a language.
     """
     prototypes = train_prototypes(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = (F.col("score") >= LEAST_LIKENESS) | (F.length("text") < JUDGED_LENGTH)
+    known = F.col("score") * (F.length("text") + HALF_LENGTH) >= LEAST_LIKENESS * F.length("text")
     return identify_language(_with_document(docs), prototypes).where((F.col("lang_pred") != "und") & known).select("document.*")
 
 
@@ -58,10 +60,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct("*").alias("document"))
     groups = link_near_duplicates(keyed, keep=["text_key"])
+    firsts = groups.where("group_id is not null").groupBy("group_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("n"))
     dropped = (
-        groups.where("group_id is not null").groupBy("group_id")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("n")).where("n > 1")
-        .join(groups, "group_id").where("not (first.doc_id <=> doc_id and first.text_key <=> text_key)")
+        join_unique(groups, firsts.where("n > 1"), "group_id").where("not (first.doc_id <=> doc_id and first.text_key <=> text_key)")
         .select("doc_id", "text_key", F.lit(None).cast(keyed.schema["document"].dataType).alias("document"), F.lit(True).alias("dropped"))
     )
     # One aggregation drops these and merges repeated rows, so the documents are shuffled once.
