@@ -17,11 +17,13 @@ identity for seeded draws: no extra shuffle is needed to tell copies apart.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowpair.functions.text import folder_of, is_csv_name, strip_final_cr, utf8_length
+from rowpair.operators.sizing import bounded_broadcast
 
 TYPE1 = "type1"
 TYPE2 = "type2"
@@ -49,6 +51,12 @@ class LandingCatalog:
             type2_lines=spark.read.parquet(f"{base}/slot_lines.parquet"),
         )
 
+    def until(self, moment: datetime) -> "LandingCatalog":
+        """The catalogue as it was at `moment`, with the files that had landed by then."""
+        files = self.files.where(F.col("landed_at") <= F.lit(moment))
+        paths = bounded_broadcast(files.select("path"))
+        return LandingCatalog(files, *(lines.join(paths, "path", "left_semi") for lines in (self.type1_lines, self.type2_lines)))
+
     def lines(self, side: str) -> DataFrame:
         """The raw line table of one side ('type1' or 'type2')."""
         if side == TYPE1:
