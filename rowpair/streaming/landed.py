@@ -59,7 +59,7 @@ def landing_events(catalog: LandingCatalog) -> DataFrame:
     )
 
 
-class _Commits:
+class Commits:
     """Per-batch outputs committed by renaming an attempt folder."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -84,12 +84,17 @@ class _Commits:
         if self.done(kind, batch_id) or not self.fs.fs.rename(self.fs.path(attempt), self.fs.path(final)):
             self.fs.delete_tree(attempt)
 
-    def read(self, kind: str, schema: str) -> DataFrame:
+    def read_until(self, kind: str, schema: str, batch_id: int) -> DataFrame:
+        """The rows committed up to a batch, with their batch_id."""
         folder = f"{self.root}/{kind}"
         if not self.fs.fs.exists(self.fs.path(folder)):
-            return self.spark.createDataFrame([], schema)
-        names = [f.name for f in self.spark.createDataFrame([], schema).schema.fields]
-        return self.spark.read.schema(f"{schema}, batch_id bigint").parquet(folder).select(*names)
+            return self.spark.createDataFrame([], f"{schema}, batch_id bigint")
+        names = [*self.spark.createDataFrame([], schema).columns, "batch_id"]
+        rows = self.spark.read.schema(f"{schema}, batch_id bigint").parquet(folder)
+        return rows.where(F.col("batch_id") <= batch_id).select(*names)
+
+    def read(self, kind: str, schema: str) -> DataFrame:
+        return self.read_until(kind, schema, (1 << 63) - 1).drop("batch_id")
 
 
 @dataclass
@@ -175,7 +180,7 @@ class LandedStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        commits = _Commits(spark, self.state_folder)
+        commits = Commits(spark, self.state_folder)
         events = batch.select("feed_id", "path", "landed_at").collect()
         if not events:
             return
@@ -235,4 +240,4 @@ def start_landed_stream(
 
 def landed_stream_results(spark: SparkSession, state_folder: str) -> DataFrame:
     """Everything the streaming job has committed so far: feed_id, line."""
-    return _Commits(spark, state_folder).read("output", OUTPUT_SCHEMA)
+    return Commits(spark, state_folder).read("output", OUTPUT_SCHEMA)
