@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,18 +32,23 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(vocabulary: str) -> Tokenizer:
+def _tokenizer(vocabulary: str, special: bool) -> Tokenizer:
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special
     return tokenizer
 
 
-def _encode(text: str, ranks: str, vocabulary: Broadcast[str]) -> np.ndarray:
-    """The text's tokens. tiktoken is fast, but refuses texts with about a million white-space characters in a row."""
-    try:
-        return _encoding(ranks).encode_to_numpy(text, disallowed_special=())
-    except ValueError:
-        return np.array(_tokenizer(vocabulary.value).encode(text, add_special_tokens=False).ids, np.uint32)
+def _encode(text: str, ranks: str, vocabulary: Broadcast[str], special: list[str]) -> np.ndarray:
+    """The text's tokens, where each of `special` is one.
+
+    tiktoken is fast, but refuses texts with about a million white-space characters in a row.
+    """
+    if not any(token in text for token in special):
+        try:
+            return _encoding(ranks).encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            pass
+    return np.array(_tokenizer(vocabulary.value, bool(special)).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def balance(lengths: list[int], sequence_tokens: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -93,14 +99,15 @@ def balance(lengths: list[int], sequence_tokens: int, quadratic: float) -> list[
 
 def pack_documents(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, ranks_path: str | None = None,
-    end_id: int = 0, sequence_tokens: int = 1024, quadratic: float = 1 / 4096,
+    end_id: int = 0, sequence_tokens: int = 1024, quadratic: float = 1 / 4096, special_tokens: bool = False,
 ) -> DataFrame:
     """Tokenise all documents and pack them into sequences of at most `sequence_tokens` tokens.
 
     `ranks_path` is a file of byte-pair ranks (default: byte_bpe_50k.tiktoken in
     the folder that TOKENIZER_DIR names). Beside it lies the same vocabulary for
     tokenizers, with the ending .json. Each document ends with `end_id`. A
-    null or empty text has only that token.
+    null or empty text has only that token. Special tokens of the vocabulary that a text
+    spells out are ordinary characters, so no text can forge them; with `special_tokens` they count as such.
 
     Returns one row for each piece of a document: the id column, start (the document's
     tokens before it), length, ids (the tokens, little-endian unsigned 32-bit),
@@ -112,6 +119,7 @@ def pack_documents(
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(ranks_path) as file, open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as same:
         ranks, vocabulary = (docs.sparkSession.sparkContext.broadcast(f.read()) for f in (file, same))
+    special = [t["content"] for t in json.loads(vocabulary.value)["added_tokens"]] if special_tokens else []
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def packed(owners: list, tokens: list[np.ndarray], base: int) -> tuple[pa.RecordBatch, int]:
@@ -129,7 +137,7 @@ def pack_documents(
         next_id = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
             for owner, value in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                tokens.append(np.append(_encode(value or "", ranks.value, vocabulary), end_id).astype("<u4"))
+                tokens.append(np.append(_encode(value or "", ranks.value, vocabulary, special), end_id).astype("<u4"))
                 owners.append(owner)
                 held += len(tokens[-1])
             if held >= CHUNK_TOKENS:

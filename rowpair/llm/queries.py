@@ -43,7 +43,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences, with a checksum of its tokens."""
-    return pack_documents(table(spark, tables_dir, "documents")).select(
+    return pack_documents(table(spark, tables_dir, "documents"), special_tokens=True).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
