@@ -59,6 +59,15 @@ def landing_events(catalog: LandingCatalog) -> DataFrame:
     )
 
 
+def files_per_batch(backlog: int, at_least: int, batches: int = 4) -> int:
+    """How many landing events a batch takes when `backlog` of them wait.
+
+    A batch runs the same few jobs and looks through the same tables however few files it brings. So a long
+    backlog is worked off in about `batches` larger batches, not in ever more small ones.
+    """
+    return max(at_least, -(-backlog // batches))
+
+
 class Commits:
     """Per-batch outputs committed by renaming an attempt folder."""
 
@@ -74,13 +83,18 @@ class Commits:
         return self.fs.fs.exists(self.fs.path(self._final(kind, batch_id)))
 
     def write(self, df: DataFrame, kind: str, batch_id: int, by_feed: bool = False) -> None:
-        """Commit a batch's rows once; by_feed partitions them by feed_id so readers prune."""
+        """Commit a batch's rows once.
+
+        by_feed keeps a feed's rows together, so that readers skip those of others. The number of
+        files follows the amount of data, not the number of feeds.
+        """
         final = self._final(kind, batch_id)
         if self.done(kind, batch_id):
             return
         attempt = f"{self.root}/{kind}/_attempt-{batch_id}-{uuid.uuid4().hex}"
-        writer = df.write.partitionBy("feed_id") if by_feed else df.write
-        writer.parquet(attempt)
+        if by_feed:
+            df = df.hint("rebalance", "feed_id").sortWithinPartitions("feed_id")
+        df.write.parquet(attempt)
         if self.done(kind, batch_id) or not self.fs.fs.rename(self.fs.path(attempt), self.fs.path(final)):
             self.fs.delete_tree(attempt)
 
