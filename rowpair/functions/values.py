@@ -45,9 +45,8 @@ def whole_number(field: Column) -> Column:
 def utc_moment(field: Column) -> Column:
     """A time written as 2026-03-21T07:41:29Z, as 2026-03-21 07:41:29 (UTC) or as 13 digits of epoch milliseconds."""
     value = text(field)
-    part = lambda start, length: F.substring(value, start, length).cast("int")
-    written = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC"))
-    return F.when(value.rlike(_MOMENT), written).when(value.rlike(r"^[0-9]{13}\z"), F.timestamp_millis(value.cast("bigint")))
+    in_utc = F.when(value.endswith("Z"), value).otherwise(F.concat(value, F.lit("Z")))
+    return F.when(value.rlike(_MOMENT), in_utc.try_cast("timestamp")).when(value.rlike(r"^[0-9]{13}\z"), F.timestamp_millis(value.cast("bigint")))
 
 
 def time_of_day(field: Column) -> Column:

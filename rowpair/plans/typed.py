@@ -68,7 +68,8 @@ def load_typed_parcels(catalog: LandingCatalog, table_folder: str, errors_folder
     `table_folder` must not exist yet. Unusable records go to `errors_folder` as
     `reject_shards` files of JSON lines: feed_id, path, line_no, reason, values.
     """
-    records = stored(typed_records(catalog, TYPE1, PARCELS))
+    # Only rejected records need their texts again.
+    records = stored(typed_records(catalog, TYPE1, PARCELS).withColumn("values", F.when(F.col("reason").isNotNull(), F.col("values"))))
     current_versions(records, PARCELS).write.parquet(table_folder)
     rejected = records.where("reason is not null").select("feed_id", "path", "line_no", "reason", "values")
     write_sharded(rejected.select(F.to_json(F.struct("*")).alias("line")), errors_folder, reject_shards, prefix="rejects", extension=".jsonl")
