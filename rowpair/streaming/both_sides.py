@@ -130,14 +130,15 @@ class TwoSidedJob:
     def _with_choice(self, lines: DataFrame, steps: DataFrame) -> DataFrame:
         """Add choice: how many type2 lines a line may draw from, null if its key has none.
 
-        These are the ones landed when the line was ready, or else the first file's.
+        These are the ones landed when the line was ready, or else the first file's. Only keys with type2
+        lines are looked up: where the key is a column that rarely matches, there is one for almost every line.
         """
         asked = lines.select(*_KEY, "ready").distinct().withColumn("asks", F.lit(True))
         known = steps.select(*_KEY, _landing().alias("ready"), F.lit(False).alias("asks"), "landed")
         so_far = Window.partitionBy(*_KEY).orderBy("ready", "asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         choice = F.coalesce(F.max("landed").over(so_far), F.min("landed").over(Window.partitionBy(*_KEY)))
-        answers = asked.unionByName(known, allowMissingColumns=True).withColumn("choice", choice).where("asks").select(*_KEY, "ready", "choice")
-        return join_unique(lines, answers, [*_KEY, "ready"])
+        answers = asked.unionByName(known, allowMissingColumns=True).withColumn("choice", choice).where("asks and choice is not null")
+        return join_unique(lines, answers.select(*_KEY, "ready", "choice"), [*_KEY, "ready"], "left")
 
 
 def start_two_sided_stream(events: DataFrame, job: TwoSidedJob, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
