@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rowpair.functions.draws import draw_index
 from rowpair.functions.text import folder_of, is_csv_name
 from rowpair.operators.joins import RankedRight, attach_partners, join_unique, rank_right
-from rowpair.operators.sizing import bounded_broadcast, stored
+from rowpair.operators.sizing import bounded_broadcast, stored, stored_compactly
 from rowpair.plans.feeds import OK, feed_keyed_lines, feed_mappings
 from rowpair.sinks.files import write_file_per_group
 from rowpair.sources.catalog import TYPE1, TYPE2, LandingCatalog, feed_folders
@@ -43,9 +43,9 @@ def _ranked(right: DataFrame) -> RankedRight:
     return rank_right(lines, _KEY, ["right_path", "right_line_no"])
 
 
-def _drawn(left: DataFrame, right: DataFrame, seed: int) -> DataFrame:
-    """Each left line (feed_id, key, path, line_no, left_line) with a right line of its key."""
-    return attach_partners(left, _ranked(right), _KEY, seed, left_id=["path", "line_no"]).select(_PAIR)
+def _drawn(left: DataFrame, right: DataFrame, seed: int, *others: str) -> DataFrame:
+    """Each left line (feed_id, key, path, line_no, left_line and `others`) with a right line of its key."""
+    return attach_partners(left, _ranked(right), _KEY, seed, left_id=["path", "line_no"]).select(*_PAIR, *others)
 
 
 def _left_lines(catalog: LandingCatalog, mappings: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def _write_results(pairs: DataFrame, feeds: DataFrame, results_folder: str) -> N
 
 def _keep_state(pairs: DataFrame, mappings: DataFrame, state_folder: str) -> DataFrame:
     mappings.select("feed_id", "left_pos", "right_pos").write.parquet(f"{state_folder}/mappings")
-    pairs.write.parquet(f"{state_folder}/pairs")
+    pairs.write.option("compression", "zstd").parquet(f"{state_folder}/pairs")
     return pairs.sparkSession.read.parquet(f"{state_folder}/pairs")
 
 
@@ -95,31 +95,43 @@ def update(catalog: LandingCatalog, since: datetime, results_folder: str, old_st
     line_no, old_line, new_line, null where a result lacks the line.
     """
     spark: SparkSession = catalog.files.sparkSession
-    before = spark.read.parquet(f"{old_state}/pairs")
+    before = spark.read.parquet(f"{old_state}/pairs").select(_PAIR)
     mappings = _mapped(catalog)
     feeds = bounded_broadcast(_feeds_with_late_files(catalog, since))
     touched = stored(mappings.join(feeds, "feed_id"))
-    same_columns = touched.where(F.col("status") == OK).join(spark.read.parquet(f"{old_state}/mappings"), ["feed_id", "left_pos", "right_pos"]).select("feed_id")
+    old_mappings = spark.read.parquet(f"{old_state}/mappings")
+    same_columns = bounded_broadcast(touched.where(F.col("status") == OK).join(old_mappings, ["feed_id", "left_pos", "right_pos"]).select("feed_id"))
+    redrawn = bounded_broadcast(feeds.join(same_columns, "feed_id", "left_anti"))
 
-    right = stored(feed_keyed_lines(catalog, touched, TYPE2))
-    late_paths = bounded_broadcast(catalog.files.where(F.col("landed_at") > F.lit(since)).select("path"))
-    late = right.join(late_paths, "path", "left_semi")
-    is_late = late.groupBy(*_KEY).agg(F.count("*").alias("late"))
-    sizes = is_late.join(right.groupBy(*_KEY).agg(F.count("*").alias("all")), _KEY)
+    is_late, is_old = F.col("landed_at") > F.lit(since), F.col("landed_at") <= F.lit(since)
+    files = bounded_broadcast(catalog.files.groupBy("path").agg(F.max(is_late).alias("is_late"), F.max(is_old).alias("is_old")))
+    right = stored_compactly(feed_keyed_lines(catalog, touched, TYPE2).join(files, "path"))
+    sizes = stored(right.groupBy(*_KEY).agg(F.count("*").alias("all"), F.count_if("is_late").alias("late"), F.count_if("is_old").alias("old")))
 
-    published = before.join(bounded_broadcast(same_columns), "feed_id")
-    weighed = join_unique(published, sizes, _KEY, "left")
+    published = before.join(same_columns, "feed_id")
+    weighed = join_unique(published, sizes.where("late > 0").drop("old"), _KEY, "left")
     # The draw of the new partner uses `seed` itself, so this one must be another.
     moves = F.coalesce(draw_index(seed + 1, ["path", "line_no"], F.col("all")) < F.col("late"), F.lit(False))
-    weighed = stored(weighed.withColumn("moves", moves).drop("late", "all"))
-    moved = _drawn(weighed.where("moves").select(_PAIR[:-1]), late, seed)
-    new = _left_lines(catalog, touched).join(weighed.select("path", "line_no"), ["path", "line_no"], "left_anti")
-    current = weighed.where("not moves").select(_PAIR).unionByName(moved).unionByName(_drawn(new, right, seed))
-
-    elsewhere = before.join(feeds, "feed_id", "left_anti")
-    pairs = _keep_state(current.unionByName(elsewhere.select(_PAIR)), mappings, new_state)
+    weighed = stored_compactly(weighed.withColumn("moves", moves).drop("late", "all"))
+    leaving = weighed.where("moves").select(*_PAIR[:-1], _line().alias("old_line"))
+    moved = _drawn(leaving, right.where("is_late"), seed, "old_line")
+
+    # Old lines have pairs already, unless their key had no right lines before, so no line need be looked up among the pairs.
+    lines = _left_lines(catalog, touched).join(files, "path").join(same_columns.withColumn("same", F.lit(True)), "feed_id", "left")
+    lines = join_unique(lines, sizes.where("old = 0").select(*_KEY, F.lit(True).alias("is_new_key")), _KEY, "left")
+    is_paired = F.coalesce(F.col("is_old") & F.col("same") & F.col("is_new_key").isNull(), F.lit(False))
+    new = _drawn(lines.where(~is_paired).select(_PAIR[:-1]), right, seed)
+
+    # old_line is kept only where it differs from the present one.
+    stays, differs = F.lit(True).alias("stays"), F.lit(False).alias("stays")
+    no_line = F.lit(None).cast("string").alias("old_line")
+    kept = weighed.where("not moves").unionByName(before.join(feeds, "feed_id", "left_anti"), allowMissingColumns=True)
+    current = kept.select(*_PAIR, no_line, stays).unionByName(moved.select("*", differs)).unionByName(new.select(*_PAIR, no_line, differs))
+    pairs = _keep_state(current, mappings, new_state)
     _write_results(pairs.join(feeds, "feed_id", "left_semi"), touched, results_folder)
 
     identity = ["feed_id", "path", "line_no"]
-    old, new = (p.select(*identity, _line().alias(name)) for p, name in ((before, "old_line"), (pairs, "new_line")))
-    return old.join(new, identity, "full")
+    new_line = _line().alias("new_line")
+    updated = pairs.join(redrawn, "feed_id", "left_anti").select(*identity, F.when(F.col("stays"), _line()).otherwise(F.col("old_line")).alias("old_line"), new_line)
+    old = before.join(redrawn, "feed_id", "left_semi").select(*identity, _line().alias("old_line"))
+    return updated.unionByName(old.join(pairs.join(redrawn, "feed_id", "left_semi").select(*identity, new_line), identity, "full"))
