@@ -1,7 +1,7 @@
 """Filling containers with weights: first fit by falling capacity, for groups of any size.
 
 A group's result depends only on how many weights and containers of each size it has. So
-sizes are counted first, a small task for each group fills one container after another from
+sizes are counted first, each group's containers are filled one after another from
 these counts, and runs of equally filled containers are written as one step. The steps
 are then expanded and joined to the single rows on all machines.
 """
@@ -11,9 +11,9 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from rowpair.operators.joins import expand_counts, rank_right
 from rowpair.operators.sizing import stored
 
 _STEP = ("capacity", "first_box", "boxes", "weight", "first_item", "each")
+STEPS_PER_BATCH = 1 << 14
 
 
 def filling_steps(weights: dict[int, int], capacities: dict[int, int]) -> Iterator[tuple[int, int, int, int, int, int]]:
@@ -64,6 +65,19 @@ def filling_steps(weights: dict[int, int], capacities: dict[int, int]) -> Iterat
             done += alike
 
 
+def plan_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filling steps of many groups; each row is a group with its `weights` and `capacities`, both maps from size to count."""
+    for batch in batches:
+        on = [name for name in batch.schema.names if name not in ("weights", "capacities")]
+        steps = (
+            (row, *step) for row, (weights, capacities) in enumerate(zip(batch["weights"], batch["capacities"]))
+            for step in filling_steps(dict(weights.as_py()), dict(capacities.as_py()))
+        )
+        while some := list(islice(steps, STEPS_PER_BATCH)):
+            rows, *columns = (pa.array(c, pa.int64()) for c in zip(*some))
+            yield pa.RecordBatch.from_arrays([*(batch[k].take(rows) for k in on), *columns], names=[*on, *_STEP])
+
+
 def fill(items: DataFrame, boxes: DataFrame, on: Sequence[str], item: str, weight: str, box: str, capacity: str) -> DataFrame:
     """Give each item at most one box of its group: the columns `on`, `item` and `box`.
 
@@ -77,15 +91,12 @@ def fill(items: DataFrame, boxes: DataFrame, on: Sequence[str], item: str, weigh
     items = items.select(*on, F.col(weight).cast("long").alias("weight"), item).dropna()
     boxes = boxes.select(*on, F.col(capacity).cast("long").alias("capacity"), box).dropna()
     counts = items.groupBy(*on, "weight").count().unionByName(boxes.groupBy(*on, "capacity").count(), allowMissingColumns=True)
-
-    def steps(group: pa.Table) -> pa.Table:
-        sizes = [dict(zip(part[c].to_pylist(), part["count"].to_pylist())) for c in ("weight", "capacity") for part in [group.filter(pc.is_valid(group[c]))]]
-        found = list(filling_steps(*sizes))
-        columns = [pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 6)]
-        return pa.table([*(pa.repeat(group[k][0], len(found)) for k in on), *columns], names=[*on, *_STEP])
+    sizes = lambda of: F.map_from_entries(F.collect_list(F.when(F.col(of).isNotNull(), F.struct(of, "count"))))
+    groups = counts.groupBy(*on).agg(sizes("weight").alias("weights"), sizes("capacity").alias("capacities"))
 
     schema = ", ".join(f"`{k}` {items.schema[k].dataType.simpleString()}" for k in on)
-    planned = counts.groupBy(*on).applyInArrow(steps, ", ".join([schema, *(f"{c} long" for c in _STEP)]))
+    # There may be millions of small groups, so one call plans many of them.
+    planned = groups.where("size(weights) > 0 and size(capacities) > 0").mapInArrow(plan_groups, ", ".join([schema, *(f"{c} long" for c in _STEP)]))
     filled, nth = expand_counts(stored(planned), "boxes")
     filled = filled.select(
         *on, "capacity", (F.col("first_box") + F.col(nth)).alias("__rp_idx"), "weight", (F.col("first_item") + F.col(nth) * F.col("each")).alias("first"), "each"

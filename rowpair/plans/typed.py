@@ -57,8 +57,13 @@ def current_versions(records: DataFrame, columns: dict) -> DataFrame:
     return records.where("reason is null").groupBy("feed_id", key).agg(last).select("feed_id", key, "version.*")
 
 
-def current(catalog: LandingCatalog, side: str, columns: dict) -> DataFrame:
-    """The current rows of one side, written to the checkpoint folder if the session names one."""
+def current(catalog: LandingCatalog, side: str, columns: dict, *wanted: str) -> DataFrame:
+    """The current rows of one side, written to the checkpoint folder if the session names one.
+
+    Of `columns`, only the first, which identifies a row, and the `wanted` ones are read.
+    """
+    key = next(iter(columns))
+    columns = {name: columns[name] for name in (key, *wanted)}
     return stored(current_versions(typed_records(catalog, side, columns), columns))
 
 

@@ -9,12 +9,13 @@ from collections import defaultdict
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rowpair.functions.values import capitals, text, time_of_day, utc_moment, whole_number, zone_code
 from rowpair.operators.asof import join_next
-from rowpair.operators.filling import fill, filling_steps
+from rowpair.operators.filling import fill, filling_steps, plan_groups
 from rowpair.plans import typed
 from rowpair.sources.catalog import LandingCatalog
 from tests.helpers import multiset
@@ -143,6 +144,15 @@ def test_filling_takes_few_steps_for_many_rows():
         assert all(a + n == b for (a, n), (b, _) in zip(taken, taken[1:]))
 
 
+def test_one_call_plans_many_groups():
+    groups = pa.RecordBatch.from_pylist(
+        [{"key": f"k{i}", "weights": [(3, 2), (5, 1)], "capacities": [(6, 2)] if i % 2 else []} for i in range(20_000)],
+        pa.schema({"key": pa.string(), **dict.fromkeys(("weights", "capacities"), pa.map_(pa.int64(), pa.int64()))}),
+    )
+    steps = [tuple(step.values()) for batch in plan_groups(iter([groups])) for step in batch.to_pylist()]
+    assert steps == [(f"k{i}", *step) for i in range(1, 20_000, 2) for step in filling_steps({3: 2, 5: 1}, {6: 2})]
+
+
 def test_a_group_with_one_weight_is_shared_by_all_tasks(spark):
     items = spark.range(40_000).selectExpr("'k' as key", "id as item", "3 as weight")
     boxes = spark.range(200).selectExpr("'k' as key", "id as box", "300 as capacity")
